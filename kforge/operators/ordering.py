@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kforge.session import reliable
+from kforge.session import reliable, ship_package
 
 
 def _local_totals(group_cols: list[str], weight_cols: list[str]):
@@ -74,6 +74,7 @@ def running_offsets(
     weight of 1 the result is the 0-based position of the row in its group.
     """
     spark = df.sparkSession
+    ship_package(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = group_cols + order_cols
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kforge.operators import cleaning
-from kforge.session import DEFAULT_MAX_ITER, reliable, work_dir
+from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package, work_dir
 from kforge.sources.tables import Tables
 
 
@@ -17,6 +17,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        ship_package(spark)
         self.folder = folder
         self.t = Tables(spark, folder)
 

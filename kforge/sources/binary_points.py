@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kforge.session import ship_package
+
 CHUNK = 65536
 HEADER_BYTES = 12
 
@@ -145,6 +147,7 @@ def read_points_binary(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted files (values bit for bit); status ``file_id, n, d, k, status,
     extra`` for every file.
     """
+    ship_package(chunks.sparkSession)
     status = binary_headers(chunks)
     ok = status.filter(F.col("status") == "ok").select("file_id", "n", "d")
     rows = chunks.join(ok, "file_id")
