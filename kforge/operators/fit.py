@@ -43,6 +43,31 @@ from kforge.operators.kernels import (
 from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package
 
 DEFAULT_MAX_MODEL_BYTES = 64 * 1024 * 1024
+DEFAULT_MAX_PARTIAL_ROWS = 200_000
+
+
+def _merge_partials(rows) -> dict:
+    """Sum per-partition partial statistics on the driver, in partition order.
+
+    Adding the partials in a fixed order makes the floating-point sums the same
+    whatever order the tasks finished in.
+    """
+    ordered = sorted(rows, key=lambda r: (r["run_id"], r["cluster_id"], r["part"]))
+    merged: dict[int, list] = {}
+    last = None
+    for r in ordered:
+        key = (r["run_id"], r["cluster_id"])
+        if key != last:
+            merged.setdefault(r["run_id"], []).append(
+                [r["cluster_id"], 0, 0, 0.0, np.zeros(len(r["sums"]), dtype=np.float64)]
+            )
+            last = key
+        slot = merged[r["run_id"]][-1]
+        slot[1] += r["n"]
+        slot[2] += r["changes"]
+        slot[3] += r["inertia"]
+        slot[4] = slot[4] + np.array(r["sums"], dtype=np.float64)
+    return {run: [tuple(x) for x in items] for run, items in merged.items()}
 
 
 def first_k(points: DataFrame, runs: DataFrame, kmax: int) -> DataFrame:
@@ -247,6 +272,8 @@ class LloydEngine:
         self.dims = dims
         conf = spark.conf.get("kforge.fit.maxModelBytes", None)
         self.max_model_bytes = int(max_model_bytes or conf or DEFAULT_MAX_MODEL_BYTES)
+        self.max_partial_rows = int(spark.conf.get("kforge.fit.maxDriverPartialRows", str(DEFAULT_MAX_PARTIAL_ROWS)))
+        self.num_partitions = self.points.rdd.getNumPartitions()
 
     def _initial_states(self, runs: DataFrame) -> list[RunState]:
         meta = runs.select(
@@ -298,27 +325,34 @@ class LloydEngine:
             .select("set_id", "point_id", "features")
             .mapInArrow(kernel, _ddl(STATS_SCHEMA))
         )
-        stats = partial.groupBy("run_id", "cluster_id").agg(
-            F.sum("n").alias("n"),
-            F.sum("changes").alias("changes"),
-            F.sum("inertia").alias("inertia"),
-            *array_sums("sums", width),
-        ).select("run_id", "cluster_id", "n", "changes", "inertia", gather_sums(width, F.lit(width)).alias("sums"))
-        rows = stats.collect()
+        bound = self.num_partitions * sum(s.k for s in active)
+        if bound <= self.max_partial_rows:
+            merged = _merge_partials(partial.collect())
+        else:
+            stats = partial.groupBy("run_id", "cluster_id").agg(
+                F.sum("n").alias("n"),
+                F.sum("changes").alias("changes"),
+                F.sum("inertia").alias("inertia"),
+                *array_sums("sums", width),
+            ).select(
+                "run_id", "cluster_id", "n", "changes", "inertia", gather_sums(width, F.lit(width)).alias("sums")
+            )
+            merged = {}
+            for r in stats.collect():
+                merged.setdefault(r["run_id"], []).append(
+                    (r["cluster_id"], r["n"], r["changes"], r["inertia"], r["sums"])
+                )
         bc.destroy()
-        by_run: dict[int, list] = {}
-        for r in rows:
-            by_run.setdefault(r["run_id"], []).append(r)
+        by_run = merged
         for s in active:
             counts = np.zeros(s.k, dtype=np.int64)
             sums = np.zeros((s.k, s.dims), dtype=np.float64)
             changes, inertia = 0, 0.0
-            for r in sorted(by_run.get(s.run_id, []), key=lambda r: r["cluster_id"]):
-                c = r["cluster_id"]
-                counts[c] = r["n"]
-                sums[c] = np.array(r["sums"][: s.dims], dtype=np.float64)
-                changes += r["changes"]
-                inertia += r["inertia"]
+            for c, n, ch, inert, vals in sorted(by_run.get(s.run_id, []), key=lambda r: r[0]):
+                counts[c] = n
+                sums[c] = np.array(vals[: s.dims], dtype=np.float64)
+                changes += ch
+                inertia += inert
             new = s.centroids.copy()
             filled = counts > 0
             new[filled] = sums[filled] / counts[filled][:, None]

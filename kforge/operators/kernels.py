@@ -62,6 +62,7 @@ def batch_matrices(batch: pa.RecordBatch, model: dict):
 
 STATS_SCHEMA = pa.schema(
     [
+        ("part", pa.int32()),
         ("run_id", pa.int64()),
         ("cluster_id", pa.int32()),
         ("n", pa.int64()),
@@ -120,8 +121,13 @@ def iteration_partials(batches, model: dict):
             vals.append(sums[c])
             offs.append(offs[-1] + sums.shape[1])
     flat = np.concatenate(vals) if vals else np.zeros(0)
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    part = ctx.partitionId() if ctx is not None else 0
     yield pa.RecordBatch.from_arrays(
         [
+            pa.array([part] * len(run_ids), pa.int32()),
             pa.array(run_ids, pa.int64()),
             pa.array(cluster_ids, pa.int32()),
             pa.array(ns, pa.int64()),
