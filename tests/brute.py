@@ -74,3 +74,27 @@ def lloyd(x: np.ndarray, k: int, cap: int = 100):
         if changes == 0:
             break
     return cents, labels, history, inertia
+
+
+def lloyd_fast(x: np.ndarray, k: int, cap: int = 100):
+    """Same rules as :func:`lloyd`, vectorised over points (distances still summed per dimension)."""
+    n, d = x.shape
+    cents = x[:k].astype(np.float64).copy()
+    labels = np.zeros(n, dtype=np.int64)
+    history, inertia = [], []
+    for _ in range(cap):
+        dist = np.zeros((n, k))
+        for j in range(d):
+            diff = x[:, j : j + 1] - cents[None, :, j]
+            dist += diff * diff
+        new = np.argmin(dist, axis=1)
+        history.append(int((new != labels).sum()))
+        inertia.append(float(dist[np.arange(n), new].sum()))
+        labels = new
+        for c in range(k):
+            members = labels == c
+            if members.any():
+                cents[c] = x[members].sum(axis=0) / members.sum()
+        if history[-1] == 0:
+            break
+    return cents, labels, history, inertia
