@@ -203,3 +203,46 @@ def test_numbered_lines_round_trip(spark):
     assert status.first().status == "ok"
     back = np.array([r.features for r in points.orderBy("point_index").collect()])
     assert back.tobytes() == vals.tobytes()
+
+
+def test_text_point_files_on_storage_across_many_splits(spark, scratch):
+    """Files read in many small splits keep their line order."""
+    from kforge.sources import point_files
+
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(800, 3)) * 100
+    body = "\n".join(" ".join(repr(float(v)) for v in row) for row in x)
+    with open(f"{scratch}/a.txt", "w") as f:
+        f.write(f"800 3 4\n{body}\n")
+    with open(f"{scratch}/b.txt", "w") as f:
+        f.write("2 2\n1.5 2 3 4\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        points, status, names = point_files.read_text_point_files(spark, scratch)
+        by_name = {r.path.rsplit("/", 1)[1]: r.file_id for r in names.collect()}
+        st = {r.file_id: r.status for r in status.collect()}
+        assert st[by_name["a.txt"]] == "ok" and st[by_name["b.txt"]] == "bad_header"
+        got = np.array([r.features for r in points.filter(f"file_id = {by_name['a.txt']}").orderBy("point_index").collect()])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got.tobytes() == x.tobytes()
+
+
+def test_binary_point_files_on_storage_round_trip(spark, scratch):
+    from kforge.sources import point_files
+
+    rng = np.random.default_rng(17)
+    rows = [(s, int(p), rng.normal(size=5).tolist()) for s in (1, 2) for p in rng.choice(10**5, 2000, replace=False)]
+    pts = spark.createDataFrame(rows, "set_id bigint, point_id bigint, features array<double>")
+    headers = spark.createDataFrame([(1, 2000, 5, 3), (2, 2000, 5, 4)], "set_id bigint, n bigint, d int, k int")
+    writers.write_binary_files(pts, headers, f"{scratch}/bin", "set_id", "point_id").collect()
+    points, status, names = point_files.read_binary_point_files(spark, f"{scratch}/bin/set_id=*")
+    folder = {r.file_id: r.path.rsplit("=", 1)[1] for r in names.collect()}
+    assert {(folder[r.file_id], r.status, r.n, r.d, r.k) for r in status.collect()} == {
+        ("1", "ok", 2000, 5, 3),
+        ("2", "ok", 2000, 5, 4),
+    }
+    for fid, set_id in folder.items():
+        expect = [f for _, p, f in sorted(r for r in rows if r[0] == int(set_id))]
+        got = [list(r.features) for r in points.filter(f"file_id = {fid}").orderBy("point_index").collect()]
+        assert got == expect
