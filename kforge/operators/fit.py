@@ -24,7 +24,6 @@ Execution plan per iteration, for all active runs together:
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,7 +39,8 @@ from kforge.operators.kernels import (
     iteration_partials,
     label_points,
 )
-from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package
+from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package, work_dir
+from kforge.sources import fs
 
 DEFAULT_MAX_MODEL_BYTES = 64 * 1024 * 1024
 DEFAULT_MAX_PARTIAL_ROWS = 200_000
@@ -179,43 +179,57 @@ def model_bytes(k: int, dims: int) -> int:
 
 
 class FitResult:
-    """Outcome of a multi-run fit: centroids, history and (lazily) point labels."""
+    """Outcome of a multi-run fit, read from the final run states written per group of runs.
 
-    def __init__(
-        self, spark: SparkSession, points: DataFrame, states: list, broadcasts: list, extras=()
-    ):
+    Centroids, history and run summaries are projections of the written state
+    table.  Labels need each group's final model: it is read back one group at
+    a time (bounded by the model budget) and broadcast to label the points.
+    """
+
+    def __init__(self, spark: SparkSession, points: DataFrame, results: str | None, extras=()):
         self.spark = spark
         self.points = points
+        self.results = results
         self.extras = tuple(extras)
-        self.states = sorted(states, key=lambda s: s.run_id)
-        self._broadcasts = broadcasts
+        self._broadcasts: list = []
+
+    def _states(self) -> DataFrame:
+        schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("group", T.IntegerType())])
+        if self.results is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.results)
+
+    def _groups(self) -> list[int]:
+        if self.results is None:
+            return []
+        return [int(n.split("=", 1)[1]) for n in fs.list_names(self.results) if n.startswith("group=")]
 
     def centroids(self) -> DataFrame:
         """One row per run and cluster: run_id, cluster_id, size, centroid, iterations."""
-        rows = [
-            (s.run_id, c, int(s.sizes[c]), [float(v) for v in s.centroids[c]], s.t)
-            for s in self.states
-            for c in range(s.k)
-        ]
-        schema = "run_id bigint, cluster_id int, size bigint, centroid array<double>, iterations int"
-        return self.spark.createDataFrame(rows, schema)
+        return self._states().select(
+            "run_id", F.posexplode("centroids").alias("cluster_id", "centroid"), "sizes", "t"
+        ).select(
+            "run_id",
+            F.col("cluster_id").cast("int").alias("cluster_id"),
+            F.col("sizes")[F.col("cluster_id")].alias("size"),
+            "centroid",
+            F.col("t").alias("iterations"),
+        )
 
     def history(self) -> DataFrame:
         """One row per run and iteration: run_id, iteration, changes, inertia."""
-        rows = [
-            (s.run_id, t, int(ch), float(s.inertia[t]))
-            for s in self.states
-            for t, ch in enumerate(s.history)
-        ]
-        return self.spark.createDataFrame(
-            rows, "run_id bigint, iteration int, changes bigint, inertia double"
+        return self._states().select(
+            "run_id", F.posexplode("history").alias("iteration", "changes"), "inertia"
+        ).select(
+            "run_id",
+            F.col("iteration").cast("int").alias("iteration"),
+            "changes",
+            F.col("inertia")[F.col("iteration")].alias("inertia"),
         )
 
     def runs(self) -> DataFrame:
-        rows = [(s.run_id, s.set_id, s.k, s.cap, s.t) for s in self.states]
-        return self.spark.createDataFrame(
-            rows, "run_id bigint, set_id bigint, k int, cap int, iterations int"
-        )
+        """One row per run: run_id, set_id, k, cap, iterations."""
+        return self._states().select("run_id", "set_id", "k", "cap", F.col("t").alias("iterations"))
 
     def labels(self) -> DataFrame:
         """Every point of every run with its last label and distances to the final centroids.
@@ -225,20 +239,27 @@ class FitResult:
         and second smallest distance to the final centroids), then the extra point
         columns the engine was given.
         """
-        model = model_of(self.states, final=True)
-        bc = self.spark.sparkContext.broadcast(model)
-        self._broadcasts.append(bc)
-        sets = sorted(model)
         extras = self.extras
-        source = self.points.filter(F.col("set_id").isin(sets))
         extra_ddl = "".join(
-            f", {f.name} {f.dataType.simpleString()}" for f in source.schema.fields if f.name in extras
+            f", {f.name} {f.dataType.simpleString()}" for f in self.points.schema.fields if f.name in extras
         )
-
-        def kernel(batches):
-            yield from label_points(batches, bc.value, extras)
-
-        return source.mapInArrow(kernel, _ddl(LABEL_SCHEMA) + extra_ddl)
+        out = None
+        for g in self._groups():
+            rows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.results}/group={g}").collect()
+            model = model_of([RunState.from_row(r.asDict()) for r in rows], final=True)
+            bc = self.spark.sparkContext.broadcast(model)
+            self._broadcasts.append(bc)
+
+            def kernel(batches, bc=bc):
+                yield from label_points(batches, bc.value, extras)
+
+            part = self.points.filter(F.col("set_id").isin(sorted(model))).mapInArrow(
+                kernel, _ddl(LABEL_SCHEMA) + extra_ddl
+            )
+            out = part if out is None else out.unionByName(part)
+        if out is None:
+            return self.spark.createDataFrame([], _ddl(LABEL_SCHEMA) + extra_ddl)
+        return out
 
 
 def _ddl(schema) -> str:
@@ -275,39 +296,46 @@ class LloydEngine:
         self.max_partial_rows = int(spark.conf.get("kforge.fit.maxDriverPartialRows", str(DEFAULT_MAX_PARTIAL_ROWS)))
         self.num_partitions = self.points.rdd.getNumPartitions()
 
-    def _initial_states(self, runs: DataFrame) -> list[RunState]:
-        meta = runs.select(
-            "run_id", "set_id", "k", F.coalesce("max_iter", F.lit(DEFAULT_MAX_ITER)).alias("cap"), "dims"
-        ).collect()
-        if not meta:
-            return []
-        kmax = max(r["k"] for r in meta)
-        seeds = first_k(self.points, runs, kmax)
-        by_run: dict[int, dict[int, list]] = {}
-        for r in seeds.collect():
-            by_run.setdefault(r["run_id"], {})[r["cluster_id"]] = r["centroid"]
-        states = []
-        for r in meta:
-            cents = by_run.get(r["run_id"], {})
-            if len(cents) != r["k"]:
-                continue
-            mat = np.array([cents[c] for c in range(r["k"])], dtype=np.float64).reshape(r["k"], r["dims"])
-            states.append(RunState(r["run_id"], r["set_id"], r["k"], int(r["cap"]), r["dims"], mat))
-        return states
+    def _meta(self, runs: DataFrame) -> list:
+        return sorted(
+            runs.select(
+                "run_id",
+                "set_id",
+                "k",
+                F.coalesce("max_iter", F.lit(DEFAULT_MAX_ITER)).alias("cap"),
+                "dims",
+            ).collect(),
+            key=lambda r: r["run_id"],
+        )
 
-    def _groups(self, states: list[RunState]) -> list[list[RunState]]:
+    def _groups(self, meta: list) -> list[list]:
+        """Runs in run_id order, cut into groups whose model fits ``max_model_bytes``."""
         groups, current, used = [], [], 0
-        for s in sorted(states, key=lambda s: s.run_id):
-            size = model_bytes(s.k, s.dims)
+        for r in meta:
+            size = model_bytes(r["k"], r["dims"])
             if current and used + size > self.max_model_bytes:
                 groups.append(current)
                 current, used = [], 0
-            current.append(s)
+            current.append(r)
             used += size
         if current:
             groups.append(current)
         return groups
 
+    def _seed_states(self, seeds: DataFrame, group: list) -> list[RunState]:
+        ids = [r["run_id"] for r in group]
+        by_run: dict[int, dict[int, list]] = {}
+        for r in seeds.filter(F.col("run_id").isin(ids)).collect():
+            by_run.setdefault(r["run_id"], {})[r["cluster_id"]] = r["centroid"]
+        states = []
+        for r in group:
+            cents = by_run.get(r["run_id"], {})
+            if len(cents) != r["k"]:
+                continue
+            mat = np.array([cents[c] for c in range(r["k"])], dtype=np.float64).reshape(r["k"], r["dims"])
+            states.append(RunState(r["run_id"], r["set_id"], r["k"], int(r["cap"]), r["dims"], mat))
+        return states
+
     def iterate(self, states: list[RunState]) -> None:
         """Run one Lloyd iteration for every active state, in place."""
         active = [s for s in states if s.active]
@@ -373,29 +401,45 @@ class LloydEngine:
     ) -> FitResult | None:
         """Fit every run of ``runs`` (run_id, set_id, k, max_iter, dims).
 
-        With ``state_dir`` the state of every run (centroids, iteration number,
-        history) is written after every iteration and a later call resumes from
-        the latest written iteration.  ``stop_after`` ends the call after that
-        many iterations (returning None if some run is unfinished), as a stopped
-        job would.
+        Runs are fitted group by group; the final states of a group are written
+        under ``state_dir`` (or a fresh folder in the checkpoint folder) as soon
+        as the group ends, so the driver holds one group at a time.  With
+        ``state_dir`` the state of the group in progress (centroids, iteration
+        number, history) is also written after every iteration, and a later call
+        skips finished groups and resumes the current one from its latest written
+        iteration.  ``stop_after`` ends the call after that many iterations
+        (returning None if some run is unfinished), as a stopped job would.
         """
-        states = None
-        if state_dir is not None:
-            states = self._load_state(state_dir)
-        if states is None:
-            states = self._initial_states(runs)
-            if state_dir is not None:
-                self._save_state(state_dir, states)
+        work = (state_dir or work_dir(self.spark, "lloyd")).rstrip("/")
+        meta = self._meta(runs)
+        if not meta:
+            return FitResult(self.spark, self.points, None, self.extras)
+        groups = self._groups(meta)
+        seeds = None
         done = 0
-        for group in self._groups(states):
-            while any(s.active for s in group):
+        for g, group in enumerate(groups):
+            result = f"{work}/results/group={g}"
+            if fs.exists(f"{result}/_SUCCESS"):
+                continue
+            steps = f"{work}/steps/group={g}"
+            states = self._load_state(steps) if state_dir is not None else None
+            if states is None:
+                if seeds is None:
+                    kmax = max(r["k"] for r in meta)
+                    seeds = reliable(first_k(self.points, runs, kmax), self.spark)
+                states = self._seed_states(seeds, group)
+                if state_dir is not None:
+                    self._save_state(steps, states)
+            while any(s.active for s in states):
                 if stop_after is not None and done >= stop_after:
                     return None
-                self.iterate(group)
+                self.iterate(states)
                 done += 1
                 if state_dir is not None:
-                    self._save_state(state_dir, states)
-        return FitResult(self.spark, self.points, states, [], self.extras)
+                    self._save_state(steps, states)
+            rows = [s.to_row() for s in states]
+            self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(result)
+        return FitResult(self.spark, self.points, f"{work}/results", self.extras)
 
     def _save_state(self, state_dir: str, states: list[RunState]) -> None:
         rows = [s.to_row() for s in states]
@@ -404,17 +448,12 @@ class LloydEngine:
         self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
     def _load_state(self, state_dir: str) -> list[RunState] | None:
-        try:
-            schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("step", T.LongType())])
-            saved = self.spark.read.schema(schema).parquet(state_dir)
-        except Exception:
+        if not fs.exists(state_dir):
             return None
+        schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("step", T.LongType())])
+        saved = self.spark.read.schema(schema).parquet(state_dir)
         latest = saved.agg(F.max("step")).first()[0]
         if latest is None:
             return None
         rows = saved.filter(F.col("step") == latest).collect()
         return [RunState.from_row(r.asDict()) for r in rows]
-
-
-def describe_state(states: list[RunState]) -> str:
-    return json.dumps([{"run_id": s.run_id, "t": s.t, "active": s.active} for s in states])
