@@ -330,8 +330,10 @@ class LloydEngine:
         states = []
         for r in group:
             cents = by_run.get(r["run_id"], {})
-            if len(cents) != r["k"]:
-                continue
+            if r["k"] < 1 or len(cents) != r["k"]:
+                raise ValueError(
+                    f"run {r['run_id']} asks for K = {r['k']} but its set has only {len(cents)} points to seed from"
+                )
             mat = np.array([cents[c] for c in range(r["k"])], dtype=np.float64).reshape(r["k"], r["dims"])
             states.append(RunState(r["run_id"], r["set_id"], r["k"], int(r["cap"]), r["dims"], mat))
         return states

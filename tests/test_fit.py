@@ -185,3 +185,8 @@ def test_margins_are_consistent(spark, data_dir):
     runs = fj.kmeans_fit(spark, folder).toPandas()
     capped = set(runs[runs.iterations >= 1].run_id)
     assert set(margins[~margins.label_is_nearest].run_id) <= capped
+
+
+def test_k_above_point_count_is_refused(spark):
+    with pytest.raises(ValueError):
+        LloydEngine(spark, _points(spark, [1, 2])).fit(_runs(spark, [(1, 1, 3, 10, 1)]))
