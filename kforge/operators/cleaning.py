@@ -4,50 +4,67 @@ Points arrive as rows of ``points``: exact copies of a row share its ``row_id``;
 a point delivered again gets a new ``row_id`` and the latest delivery (greatest
 ``loaded_at``, then greatest ``row_id``) is the one that counts.
 
-All of it is one window over ``(set_id, point_id)``: a single hash shuffle on a
-fine-grained key (a hot set spreads over its many points), sorted by delivery
-order.  Copies sit next to each other in that order and are dropped with
-``lag``; ``dense_rank`` gives the delivery rank so superseded rows are known
-without a join.  The set catalog (``point_sets``, a small fixed table) is
-broadcast.
+Everything here is built from aggregations that Spark combines inside each map
+task before shuffling, so a hot key costs at most one row per partition in
+the shuffle, however many rows it has:
+
+* the current delivery of a point is ``max(struct(loaded_at, row_id, ...))``
+  grouped by ``(set_id, point_id)``;
+* copies of a row fold away in ``dropDuplicates(["row_id"])``;
+* a row is superseded when its ``row_id`` is not its point's winner, found by
+  joining the distinct rows to the winners on ``(set_id, point_id)``, a join
+  whose hot keys AQE's skew handling splits.
+
+The set catalog (``point_sets``, a small fixed table) is broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kforge.functions.vectors import has_non_finite, has_null
+from kforge.functions.vectors import all_finite, has_non_finite, has_null
 
 REASONS = ("null_point_id", "superseded", "null_features", "wrong_length", "null_value", "non_finite")
+CARRIED = ("features", "true_cluster", "observed_at")
+
+
+def latest_deliveries(points: DataFrame, carried: tuple[str, ...] = CARRIED) -> DataFrame:
+    """The current delivery of every ``(set_id, point_id)``: set_id, point_id, row_id, loaded_at and ``carried``."""
+    cols = [c for c in carried if c in points.columns]
+    winner = F.max(F.struct("loaded_at", "row_id", *cols)).alias("_w")
+    return (
+        points.filter(F.col("point_id").isNotNull())
+        .groupBy("set_id", "point_id")
+        .agg(winner)
+        .select("set_id", "point_id", "_w.*")
+    )
 
 
 def annotate_deliveries(points: DataFrame, point_sets: DataFrame) -> DataFrame:
-    """One row per distinct ``row_id`` with its delivery rank, copy count and rejection reason.
+    """One row per distinct ``row_id`` with its rejection reason.
 
-    Columns: all of ``points`` plus ``dims``, ``delivery_rank`` (1 = latest delivery of the point) and ``reason`` (null when
-    the row is the clean, current delivery of its point).
+    Columns: all of ``points`` plus ``dims``, ``superseded`` and ``reason`` (null
+    when the row is the clean, current delivery of its point).
     """
     dims = F.broadcast(point_sets.select("set_id", "dims"))
-    order = Window.partitionBy("set_id", "point_id").orderBy(
-        F.col("loaded_at").desc(), F.col("row_id").desc()
+    distinct_rows = points.dropDuplicates(["row_id"])
+    winners = latest_deliveries(points, carried=()).select(
+        "set_id", "point_id", F.col("row_id").alias("_winner")
     )
-    marked = (
-        points.withColumn("_prev_row", F.lag("row_id").over(order))
-        .withColumn("delivery_rank", F.dense_rank().over(order))
-        .withColumn("_is_copy", F.coalesce(F.col("_prev_row") == F.col("row_id"), F.lit(False)))
+    marked = distinct_rows.join(winners, ["set_id", "point_id"], "left").withColumn(
+        "superseded", F.col("point_id").isNotNull() & (F.col("row_id") != F.col("_winner"))
     )
-    distinct_rows = marked.filter(~F.col("_is_copy")).drop("_prev_row", "_is_copy")
     feats = F.col("features")
     reason = (
         F.when(F.col("point_id").isNull(), F.lit("null_point_id"))
-        .when(F.col("delivery_rank") > 1, F.lit("superseded"))
+        .when(F.col("superseded"), F.lit("superseded"))
         .when(feats.isNull(), F.lit("null_features"))
         .when(F.col("dims").isNull() | (F.size(feats) != F.col("dims")), F.lit("wrong_length"))
         .when(has_null(feats), F.lit("null_value"))
         .when(has_non_finite(feats), F.lit("non_finite"))
     )
-    return distinct_rows.join(dims, "set_id", "left").withColumn("reason", reason)
+    return marked.drop("_winner").join(dims, "set_id", "left").withColumn("reason", reason)
 
 
 def validate_points(annotated: DataFrame) -> DataFrame:
@@ -57,10 +74,20 @@ def validate_points(annotated: DataFrame) -> DataFrame:
     )
 
 
-def clean_points(annotated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The current valid delivery of every point: ``set_id, point_id, row_id, features``."""
-    return annotated.filter(F.col("reason").isNull()).select(
-        "set_id", "point_id", "row_id", "features", *extra
+def clean_points(points: DataFrame, point_sets: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The current delivery of every point, kept only when valid for its set.
+
+    Valid: features non-null, exactly the set's dims elements, each non-null and
+    finite.  Columns: ``set_id, point_id, row_id, features`` and ``extra``.
+    """
+    dims = F.broadcast(point_sets.select("set_id", "dims"))
+    feats = F.col("features")
+    valid = feats.isNotNull() & (F.size(feats) == F.col("dims")) & all_finite(feats)
+    return (
+        latest_deliveries(points, carried=("features", *extra))
+        .join(dims, "set_id")
+        .filter(valid)
+        .select("set_id", "point_id", "row_id", "features", *extra)
     )
 
 
@@ -142,15 +169,9 @@ def current_deliveries(points: DataFrame) -> DataFrame:
     No validation: an invalid latest delivery still wins.
     """
     keyed = points.filter(F.col("point_id").isNotNull())
-    order = Window.partitionBy("set_id", "point_id").orderBy(
-        F.col("loaded_at").desc(), F.col("row_id").desc()
-    )
-    ranked = keyed.withColumn("_rank", F.dense_rank().over(order)).withColumn(
-        "_rn", F.row_number().over(order)
-    )
-    counts = ranked.withColumn(
-        "deliveries", F.max("_rank").over(Window.partitionBy("set_id", "point_id"))
+    counts = keyed.dropDuplicates(["row_id"]).groupBy("set_id", "point_id").agg(
+        F.count(F.lit(1)).alias("deliveries")
     )
-    return counts.filter(F.col("_rn") == 1).select(
-        "set_id", "point_id", "row_id", "features", "loaded_at", F.col("deliveries").cast("bigint")
+    return latest_deliveries(keyed, carried=("features",)).join(counts, ["set_id", "point_id"]).select(
+        "set_id", "point_id", "row_id", "features", "loaded_at", "deliveries"
     )

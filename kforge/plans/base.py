@@ -33,7 +33,9 @@ class Workspace:
     @cached_property
     def clean(self) -> DataFrame:
         """Clean points: set_id, point_id, row_id, features, true_cluster."""
-        return cleaning.clean_points(self.annotated, extra=("true_cluster",))
+        return reliable(
+            cleaning.clean_points(self.t.points, self.point_sets, extra=("true_cluster",)), self.spark
+        )
 
     @cached_property
     def clean_counts(self) -> DataFrame:
