@@ -91,6 +91,17 @@ def clean_points(points: DataFrame, point_sets: DataFrame, extra: tuple[str, ...
     )
 
 
+def clean_from_annotated(annotated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The clean points taken from :func:`annotate_deliveries`: its rows without a reason.
+
+    Same rows and columns as :func:`clean_points`; a job that needs the
+    quarantine as well reads the deliveries once instead of twice.
+    """
+    return annotated.filter(F.col("reason").isNull()).select(
+        "set_id", "point_id", "row_id", "features", *extra
+    )
+
+
 def clean_counts(clean: DataFrame) -> DataFrame:
     """Clean point count per set: ``set_id, n``."""
     return clean.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
@@ -106,13 +117,6 @@ def dataset_summary(clean: DataFrame, point_sets: DataFrame) -> DataFrame:
     )
 
 
-def _features_key(c):
-    """Comparable form of a feature array where null equals null and NaN equals NaN."""
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.transform(c, lambda x: F.when(x.isNull(), F.lit("null")).otherwise(x.cast("string")))
-    )
-
-
 def delivery_quality_report(points: DataFrame, annotated: DataFrame, point_sets: DataFrame) -> DataFrame:
     """Per set: rows, repeats, re-deliveries, corrections, invalid, late and clean counts."""
     distinct_rows = annotated
@@ -126,19 +130,27 @@ def delivery_quality_report(points: DataFrame, annotated: DataFrame, point_sets:
         ).alias("late_rows"),
         F.count_if(F.col("reason").isNull()).alias("clean"),
     )
+    # A point's deliveries all carry equal features exactly when none or all of
+    # them are null and the smallest and greatest non-null arrays are equal.
+    # Array order compares elements numerically, with NaN equal to NaN and null
+    # equal to null, so no per-element string form or distinct count is needed.
+    feats = F.col("features")
+    nulls, deliveries = F.col("_nulls"), F.col("_deliveries")
+    differs = ((nulls > 0) & (nulls < deliveries)) | ~F.col("_lo").eqNullSafe(F.col("_hi"))
     per_point = (
         distinct_rows.filter(F.col("point_id").isNotNull())
-        .withColumn("_fk", _features_key(F.col("features")))
         .groupBy("set_id", "point_id")
         .agg(
             F.count(F.lit(1)).alias("_deliveries"),
-            F.count_distinct(F.coalesce(F.to_json(F.col("_fk")), F.lit("<null>"))).alias("_variants"),
+            F.count_if(feats.isNull()).alias("_nulls"),
+            F.min(feats).alias("_lo"),
+            F.max(feats).alias("_hi"),
         )
         .groupBy("set_id")
         .agg(
             F.count(F.lit(1)).alias("points"),
-            F.count_if(F.col("_deliveries") > 1).alias("redelivered"),
-            F.count_if((F.col("_deliveries") > 1) & (F.col("_variants") > 1)).alias("corrected"),
+            F.count_if(deliveries > 1).alias("redelivered"),
+            F.count_if((deliveries > 1) & differs).alias("corrected"),
         )
     )
     zero = F.lit(0).cast("bigint")

@@ -32,7 +32,14 @@ class Workspace:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean points: set_id, point_id, row_id, features, true_cluster."""
+        """Clean points: set_id, point_id, row_id, features, true_cluster.
+
+        A job that has already built ``annotated`` (to write a quarantine) takes
+        the clean rows from it, cached over that checkpoint; otherwise the clean
+        table is one aggregation of the deliveries, checkpointed.
+        """
+        if "annotated" in self.__dict__:
+            return cleaning.clean_from_annotated(self.annotated, extra=("true_cluster",)).persist()
         return reliable(
             cleaning.clean_points(self.t.points, self.point_sets, extra=("true_cluster",)), self.spark
         )
