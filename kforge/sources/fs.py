@@ -32,3 +32,8 @@ def touch(path: str) -> None:
     fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(p) as out:
         out.write(b"")
+
+
+def make_dir(path: str) -> None:
+    fs, p = filesystem(path)
+    fs.create_dir(p, recursive=True)
