@@ -39,6 +39,7 @@ from kforge.operators.kernels import (
     iteration_partials,
     label_points,
 )
+from kforge.operators.layout import by_set
 from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package, work_dir
 from kforge.sources import fs
 
@@ -273,7 +274,12 @@ def _ddl(schema) -> str:
 
 
 class LloydEngine:
-    """Fits many runs over one table of clean points ``(set_id, point_id, features)``."""
+    """Fits many runs over one table of clean points ``(set_id, point_id, features)``.
+
+    With ``cache_points`` the engine checkpoints and caches its own copy of the
+    points, laid out by ``(set_id, point_id)``; without it the caller passes a
+    table that is already reliable, cached and laid out so.
+    """
 
     def __init__(
         self,
@@ -289,7 +295,13 @@ class LloydEngine:
         self.extras = tuple(extras)
         carried = [e for e in self.extras if e not in ("set_id", "point_id", "features")]
         base = points.select("set_id", "point_id", "features", *carried)
-        self.points = reliable(base, spark) if cache_points else base
+        if cache_points:
+            # Laid out by set and point: each cached batch covers a narrow range
+            # of sets, so the per-iteration filter on the active sets skips the
+            # batches of sets whose runs have ended.
+            self.points = reliable(by_set(base), spark)
+        else:
+            self.points = base
         self.dims = dims
         conf = spark.conf.get("kforge.fit.maxModelBytes", None)
         self.max_model_bytes = int(max_model_bytes or conf or DEFAULT_MAX_MODEL_BYTES)

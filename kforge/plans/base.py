@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kforge.operators import cleaning
+from kforge.operators.layout import by_set
 from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package, work_dir
 from kforge.sources.tables import Tables
 
@@ -15,8 +16,10 @@ from kforge.sources.tables import Tables
 class Workspace:
     """The tables of one folder plus the cleaned points derived from them, built once per job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, by_set: bool = False):
+        """``by_set`` lays the clean points out for iterative fits (see :attr:`clean`)."""
         self.spark = spark
+        self.by_set = by_set
         ship_package(spark)
         self.folder = folder
         self.t = Tables(spark, folder)
@@ -32,17 +35,23 @@ class Workspace:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean points: set_id, point_id, row_id, features, true_cluster.
+        """Clean points: set_id, point_id, row_id, features, true_cluster (checkpointed and cached).
 
         A job that has already built ``annotated`` (to write a quarantine) takes
-        the clean rows from it, cached over that checkpoint; otherwise the clean
-        table is one aggregation of the deliveries, checkpointed.
+        the clean rows from it instead of aggregating the deliveries again.  In a
+        workspace made ``by_set`` the table is range-partitioned on
+        ``(set_id, point_id)`` and sorted so: a hot set spreads over many
+        partitions, and each cached batch covers a narrow range of sets, so the
+        Lloyd engine's per-iteration scan of the sets still being fitted skips
+        the batches of the others.
         """
         if "annotated" in self.__dict__:
-            return cleaning.clean_from_annotated(self.annotated, extra=("true_cluster",)).persist()
-        return reliable(
-            cleaning.clean_points(self.t.points, self.point_sets, extra=("true_cluster",)), self.spark
-        )
+            source = cleaning.clean_from_annotated(self.annotated, extra=("true_cluster",))
+            if not self.by_set:
+                return source.persist()
+        else:
+            source = cleaning.clean_points(self.t.points, self.point_sets, extra=("true_cluster",))
+        return reliable(by_set(source) if self.by_set else source, self.spark)
 
     @cached_property
     def clean_counts(self) -> DataFrame:
