@@ -1,4 +1,4 @@
-"""The Lloyd engine: small cases with known answers, and whole fits against a NumPy reference."""
+"""The Lloyd engine: small cases with known answers, and whole fits against a sequential NumPy fit."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def _clean_by_set(folder):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_table_fits_match_reference(spark, data_dir, scale):
+def test_table_fits_match_numpy(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     by_set, _ = _clean_by_set(folder)
     runs = pd.read_parquet(f"{folder}/fit_runs.parquet")
@@ -135,7 +135,7 @@ def test_table_fits_match_reference(spark, data_dir, scale):
     assert checked >= 1
 
 
-def test_every_set_and_sweep_match_reference(spark, data_dir):
+def test_every_set_and_sweep_match_numpy(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     by_set, sets = _clean_by_set(folder)
     every = fj.fit_every_set(spark, folder).toPandas()
