@@ -1,4 +1,4 @@
-"""Bucketed upsert of deliveries: batch by batch it ends where one pass over all rows ends."""
+"""Physical layout of point state: the bucketed upsert of deliveries and the by-set layout of fit points."""
 
 from __future__ import annotations
 
@@ -67,3 +67,21 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert not fs.exists(f"{scratch}/v1/current/bucket={min(set(state.homes) - moved)}")
     got = {(r["point_id"], r["row_id"]) for r in merge.read_current(spark, after).filter("set_id = 1").collect()}
     assert (3, 5000) in got and len(got) == 40
+
+
+def test_points_laid_out_by_set_keep_every_row_in_key_order(spark, data_dir):
+    from kforge.plans.base import Workspace
+
+    folder = f"{data_dir}/odd"
+    plain = Workspace(spark, folder).clean
+    laid = Workspace(spark, folder, by_set=True).clean
+    key = ("set_id", "point_id", "row_id")
+    assert sorted(tuple(r) for r in laid.select(*key).collect()) == sorted(tuple(r) for r in plain.select(*key).collect())
+    parts = laid.select("set_id", "point_id").rdd.glom().map(lambda rows: [tuple(r) for r in rows]).collect()
+    spans = []
+    for rows in parts:
+        assert rows == sorted(rows)
+        if rows:
+            spans.append((rows[0], rows[-1]))
+    for (_, hi), (lo, _) in zip(spans, spans[1:]):
+        assert hi < lo
