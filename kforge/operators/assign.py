@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kforge.functions.joins import small_side
 from kforge.functions.vectors import all_finite, argmin, array_sums, dist_list, gather_sums
 
 
@@ -28,7 +29,7 @@ def supplied_models(fit_runs: DataFrame, given_centroids: DataFrame, point_sets:
     runs = (
         fit_runs.filter(F.col("file_id").isNull() & (F.col("k") >= 1))
         .select("run_id", "set_id", "k")
-        .join(F.broadcast(point_sets.select("set_id", "dims")), "set_id")
+        .join(small_side(point_sets.select("set_id", "dims"), 32), "set_id")
     )
     cents = given_centroids.join(runs, "run_id")
     valid_row = (
@@ -54,19 +55,9 @@ def model_rows(models: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast_limit(spark) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        return 10 * 1024 * 1024
-
-
 def join_models(points: DataFrame, models: DataFrame) -> DataFrame:
     """Pair every point with every model of its set, broadcasting the models when they are small."""
-    size = models.agg(F.sum(F.col("k") * F.col("dims") * F.lit(8) + F.lit(64))).first()[0] or 0
-    side = F.broadcast(models) if size <= _broadcast_limit(points.sparkSession) else models
-    return points.join(side, "set_id")
+    return points.join(small_side(models, F.col("k") * F.col("dims") * F.lit(8) + F.lit(64)), "set_id")
 
 
 def assign_labels(points: DataFrame, models: DataFrame) -> DataFrame:

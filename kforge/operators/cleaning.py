@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kforge.functions.joins import small_side
 from kforge.functions.vectors import all_finite, has_non_finite, has_null
 
 REASONS = ("null_point_id", "superseded", "null_features", "wrong_length", "null_value", "non_finite")
@@ -47,7 +48,7 @@ def annotate_deliveries(points: DataFrame, point_sets: DataFrame) -> DataFrame:
     Columns: all of ``points`` plus ``dims``, ``superseded`` and ``reason`` (null
     when the row is the clean, current delivery of its point).
     """
-    dims = F.broadcast(point_sets.select("set_id", "dims"))
+    dims = small_side(point_sets.select("set_id", "dims"), 32)
     distinct_rows = points.dropDuplicates(["row_id"])
     winners = latest_deliveries(points, carried=()).select(
         "set_id", "point_id", F.col("row_id").alias("_winner")
@@ -80,7 +81,7 @@ def clean_points(points: DataFrame, point_sets: DataFrame, extra: tuple[str, ...
     Valid: features non-null, exactly the set's dims elements, each non-null and
     finite.  Columns: ``set_id, point_id, row_id, features`` and ``extra``.
     """
-    dims = F.broadcast(point_sets.select("set_id", "dims"))
+    dims = small_side(point_sets.select("set_id", "dims"), 32)
     feats = F.col("features")
     valid = feats.isNotNull() & (F.size(feats) == F.col("dims")) & all_finite(feats)
     return (

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kforge.functions.joins import small_side
 from kforge.functions.random import normal, uniform, uniform_range
 from kforge.operators.ordering import running_offsets
 
@@ -83,7 +84,7 @@ def _mixture(
 ) -> DataFrame:
     """Points i with group ``group`` and coordinate j = centre[j] + sd(j) * z."""
     ids = _ids(spark, n).withColumn("true_cluster", group.cast("int"))
-    joined = ids.join(F.broadcast(centres), "true_cluster")
+    joined = ids.join(small_side(centres, F.size("_centre") * F.lit(16) + F.lit(64)), "true_cluster")
     feats = F.array(
         *[
             F.col("_centre")[j] + sd(j) * normal(seed, STREAM_COORD, F.col("point_id"), j)

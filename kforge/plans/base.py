@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kforge.functions.joins import small_side
 from kforge.operators import cleaning
 from kforge.operators.layout import by_set
 from kforge.session import DEFAULT_MAX_ITER, reliable, ship_package, work_dir
@@ -74,7 +75,7 @@ class Workspace:
             .when(F.col("n").isNull() | (F.col("k") > F.col("n")), F.lit("k_above_n"))
         )
         return (
-            runs.join(F.broadcast(self.clean_counts), "set_id", "left")
+            runs.join(small_side(self.clean_counts, 32), "set_id", "left")
             .select(
                 "run_id",
                 "set_id",
