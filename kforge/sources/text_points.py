@@ -6,8 +6,9 @@ and newline); the global token number of a line's first token is the running
 total of token counts of the earlier lines of its file
 (:func:`kforge.operators.ordering.running_offsets`, which never puts a whole
 file into one task).  Tokens 0-2 are the header; token ``3 + i*D + j`` is
-coordinate j of point i.  Points are assembled with one aggregation keyed by
-``(file_id, point_index)``, whose groups hold D values each.
+coordinate j of point i.  Work stays at one row per line: a point whose values
+share a line is sliced out of it, and only the pieces of points cut by line
+breaks (at most two per line) are grouped by ``(file_id, point_index)``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kforge.functions.joins import small_side
 from kforge.operators.ordering import running_offsets
 
 SEPARATORS = "[ \\t\\r\\n]+"
@@ -32,22 +34,23 @@ def line_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
-def numbered_tokens(lines: DataFrame) -> DataFrame:
-    """Every token of every file with its global token number: file_id, t, tok."""
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its tokens and the global number of its first token: file_id, line_no, tokens, ntok, t0."""
     per_line = running_offsets(line_tokens(lines), ["file_id"], ["line_no"], ["ntok"])
-    return per_line.select(
-        "file_id", F.posexplode("tokens").alias("_j", "tok"), "_pos_ntok"
-    ).select("file_id", (F.col("_pos_ntok") + F.col("_j")).alias("t"), "tok")
+    return per_line.select("file_id", "line_no", "tokens", "ntok", F.col("_pos_ntok").alias("t0"))
 
 
-def _header_int(col, cast_to: str):
-    return F.when(col.rlike(INTEGER), F.expr(f"try_cast({col._jc.toString()} as {cast_to})"))
-
-
-def text_headers(tokens: DataFrame, lines: DataFrame) -> DataFrame:
+def text_headers(numbered: DataFrame) -> DataFrame:
     """Per file: n, d, k (null when the header is unusable), total token count and status of the header."""
-    counts = line_tokens(lines).groupBy("file_id").agg(F.sum("ntok").alias("total"))
-    first3 = tokens.filter(F.col("t") < 3).groupBy("file_id").agg(
+    counts = numbered.groupBy("file_id").agg(F.sum("ntok").alias("total"))
+    # The header tokens 0-2 sit on the few lines whose first token number is below 3.
+    head = (
+        numbered.filter(F.col("t0") < 3)
+        .select("file_id", "t0", F.posexplode(F.slice("tokens", 1, 3)).alias("_j", "tok"))
+        .select("file_id", (F.col("t0") + F.col("_j")).alias("t"), "tok")
+        .filter(F.col("t") < 3)
+    )
+    first3 = head.groupBy("file_id").agg(
         *[F.max(F.when(F.col("t") == i, F.col("tok"))).alias(f"h{i}") for i in range(3)]
     )
     h = counts.join(first3, "file_id", "left")
@@ -67,6 +70,84 @@ def text_headers(tokens: DataFrame, lines: DataFrame) -> DataFrame:
     return h.withColumn("header_ok", F.coalesce(good, F.lit(False)))
 
 
+def _line_values(numbered: DataFrame, good: DataFrame) -> DataFrame:
+    """Value tokens of every line of a file with a usable header.
+
+    Adds ``vs`` (value number of the line's first value token) and ``vals``
+    (its value tokens as strings, header tokens and tokens past the N*D values
+    left out).
+    """
+    vs = F.greatest(F.col("t0"), F.lit(3)) - 3
+    skip = F.greatest(F.lit(0), F.lit(3) - F.col("t0"))
+    avail = F.least(F.col("ntok") - skip, F.col("n") * F.col("d") - vs)
+    vals = F.when(avail > 0, F.slice("tokens", (skip + 1).cast("int"), avail.cast("int"))).otherwise(
+        F.array().cast("array<string>")
+    )
+    return numbered.join(small_side(good, 32), "file_id").select(
+        "file_id", "n", "d", vs.alias("vs"), vals.alias("vals")
+    )
+
+
+def _assemble(values: DataFrame) -> DataFrame:
+    """Points ``file_id, point_index, features`` of lines whose value tokens are all numbers.
+
+    A point whose D values lie on one line is sliced out of that line.  A point
+    cut by line breaks leaves a head piece (the end of a line) and a tail piece
+    (the start of a line, and whole lines in between); only those pieces, at
+    most two per line, are grouped by ``(file_id, point_index)`` and joined in
+    dimension order.
+    """
+    x = F.transform("vals", lambda t: t.cast("double"))
+    d, vs = F.col("d"), F.col("vs")
+    o = (vs % d).cast("int")
+    head = F.when(o > 0, F.least(d - o, F.size("_x"))).otherwise(F.lit(0))
+    laid = values.select("file_id", "d", "vs", x.alias("_x")).select(
+        "*", o.alias("_o"), head.alias("_head")
+    )
+    body = F.size("_x") - F.col("_head")
+    full = (body / d).cast("int")
+    laid = laid.select("*", full.alias("_full"), (body - full * d).alias("_tail"))
+    first_full = ((vs + F.col("_head")) / d).cast("bigint")
+    whole = F.when(
+        F.col("_full") > 0,
+        F.transform(
+            F.sequence(F.lit(0), F.col("_full") - 1),
+            lambda i: F.struct(
+                (first_full + i).alias("point_index"),
+                F.slice("_x", F.col("_head") + i * d + 1, d).alias("features"),
+            ),
+        ),
+    )
+    complete = laid.select("file_id", F.explode(whole).alias("_p")).select(
+        "file_id", "_p.point_index", "_p.features"
+    )
+    head_piece = F.when(
+        F.col("_head") > 0,
+        F.struct(
+            (vs / d).cast("bigint").alias("point_index"),
+            F.col("_o").alias("dim"),
+            F.slice("_x", 1, F.col("_head")).alias("values"),
+        ),
+    )
+    tail_piece = F.when(
+        F.col("_tail") > 0,
+        F.struct(
+            (first_full + F.col("_full")).alias("point_index"),
+            F.lit(0).alias("dim"),
+            F.slice("_x", F.col("_head") + F.col("_full") * d + 1, F.col("_tail")).alias("values"),
+        ),
+    )
+    pieces = laid.select(
+        "file_id", F.explode(F.filter(F.array(head_piece, tail_piece), lambda p: p.isNotNull())).alias("_p")
+    )
+    joined = (
+        pieces.groupBy("file_id", F.col("_p.point_index").alias("point_index"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("_p.dim"), F.col("_p.values")))).alias("_ps"))
+        .select("file_id", "point_index", F.flatten(F.transform("_ps", lambda p: p["values"])).alias("features"))
+    )
+    return complete.unionByName(joined)
+
+
 def read_points_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse every file of ``lines`` into points and a per-file status.
 
@@ -76,17 +157,13 @@ def read_points_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``bad_token`` (a non-number among the N*D value tokens), ``too_few_values``
     or ``ok``, and ``extra`` counts trailing tokens of accepted files.
     """
-    tokens = numbered_tokens(lines)
-    headers = text_headers(tokens, lines)
+    numbered = numbered_lines(lines).persist()
+    headers = text_headers(numbered)
     good = headers.filter("header_ok").select("file_id", "n", "d")
-    values = (
-        tokens.filter(F.col("t") >= 3)
-        .join(good, "file_id")
-        .filter(F.col("t") < F.lit(3) + F.col("n") * F.col("d"))
-        .withColumn("_idx", F.col("t") - 3)
-        .withColumn("_num", F.col("tok").rlike(DECIMAL))
+    values = _line_values(numbered, good)
+    bad = values.groupBy("file_id").agg(
+        F.sum(F.size(F.filter("vals", lambda t: ~t.rlike(DECIMAL)))).alias("_bad")
     )
-    bad = values.groupBy("file_id").agg(F.count_if(~F.col("_num")).alias("_bad"))
     status = (
         headers.join(bad, "file_id", "left")
         .withColumn("_need", F.col("n") * F.col("d"))
@@ -109,17 +186,6 @@ def read_points_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             .alias("extra"),
         )
     )
-    ok = status.filter(F.col("status") == "ok").select("file_id")
-    points = (
-        values.join(ok, "file_id", "left_semi")
-        .select(
-            "file_id",
-            (F.col("_idx") / F.col("d")).cast("bigint").alias("point_index"),
-            (F.col("_idx") % F.col("d")).cast("int").alias("_dim"),
-            F.col("tok").cast("double").alias("_v"),
-        )
-        .groupBy("file_id", "point_index")
-        .agg(F.array_sort(F.collect_list(F.struct("_dim", "_v"))).alias("_p"))
-        .select("file_id", "point_index", F.transform("_p", lambda x: x["_v"]).alias("features"))
-    )
+    ok = small_side(status.filter(F.col("status") == "ok").select("file_id"), 16)
+    points = _assemble(values.join(ok, "file_id", "left_semi"))
     return points, status

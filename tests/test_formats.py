@@ -55,16 +55,20 @@ def test_text_reader_statuses_and_values(spark):
     assert {f for f, _ in pts} == {1, 2, 6, 7}
 
 
-def test_text_reader_long_ragged_file(spark):
-    """A file whose numbers are spread over many lines of random lengths reads in file order."""
+@pytest.mark.parametrize("n, d, longest", [(1500, 3, 9), (400, 7, 4), (300, 2, 25)])
+def test_text_reader_long_ragged_file(spark, n, d, longest):
+    """A file whose numbers are spread over many lines of random lengths reads in file order.
+
+    Lines hold from none to ``longest`` tokens, so points lie within a line,
+    span two lines, or (when D exceeds the line length) span several.
+    """
     rng = random.Random(7)
-    n, d = 1500, 3
     values = [rng.uniform(-1e3, 1e3) for _ in range(n * d)]
     spelled = [repr(v) if i % 3 else f"{v:.6e}" for i, v in enumerate(values)]
-    tokens = ["1500", "3", "4"] + spelled
+    tokens = [str(n), str(d), "4"] + spelled
     lines, i = [], 0
     while i < len(tokens):
-        step = rng.randint(0, 9)
+        step = rng.randint(0, longest)
         lines.append(("\t" if step % 2 else "  ").join(tokens[i : i + step]))
         i += step
     points, status = text_points.read_points_text(_lines(spark, {42: "\n".join(lines)}))
