@@ -85,3 +85,19 @@ def test_points_laid_out_by_set_keep_every_row_in_key_order(spark, data_dir):
             spans.append((rows[0], rows[-1]))
     for (_, hi), (lo, _) in zip(spans, spans[1:]):
         assert hi < lo
+
+
+def test_previous_complete_version_skips_unfinished_ones(scratch):
+    from kforge.streaming.deliveries import Versions
+
+    versions = Versions(f"{scratch}/state")
+    assert versions.latest() is None
+    for b in (1, 2, 3, 12):
+        fs.make_dir(versions.path(b))
+    for b in (1, 3):
+        versions.finish(b)
+    assert versions.latest() == 3
+    assert versions.last_complete(3) == 1
+    assert versions.last_complete(1) is None
+    versions.finish(12)
+    assert versions.latest() == 12 and versions.last_complete(12) == 3
