@@ -19,34 +19,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that links reach, for every linked id.
 
-    ``links`` has columns ``a`` and ``b`` without nulls.  In each step every
-    component hooks onto the smallest component that one of its links touches,
-    and the hooks are followed to their end; the links are then drawn between
-    the components that are left.  Steps repeat until no link is left, which
-    takes about the logarithm of the longest chain.
+    ``links`` has columns ``a`` and ``b`` without nulls.  In each step every id
+    hooks onto the smallest id that it is linked to, if that is smaller than
+    itself, and the links are drawn anew between the ids hooked onto.  Steps repeat
+    until no link is left; a star of any size takes two.
     """
     ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    labels = stored(ids.withColumn("component", F.col("id")), "components")
+    labels = ids.withColumn("component", F.col("id"))
     open_links = stored(links.where("a != b").select("a", "b").distinct(), "links")
     while not open_links.isEmpty():
         both = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hooks = both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("b"))
-        hooks = stored(hooks, "hooks")
-        while True:
-            onward = hooks.select(F.col("a").alias("b"), F.col("b").alias("c"))
-            longer = stored(hooks.join(onward, "b").select("a", "b", "c"), "hooks")
-            hooks = longer.select("a", F.col("c").alias("b"))
-            if longer.where("b != c").isEmpty():
-                break
-        moved = hooks.select(F.col("a").alias("component"), F.col("b").alias("to"))
+        hooks = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "hooks")
         labels = stored(
-            labels.join(moved, "component", "left").select(
+            labels.join(hooks.withColumnRenamed("a", "component"), "component", "left").select(
                 "id", F.coalesce("to", "component").alias("component")
             ),
             "components",
         )
-        to_a = hooks.select("a", F.col("b").alias("x"))
-        to_b = hooks.select(F.col("a").alias("b"), F.col("b").alias("y"))
+        to_a = hooks.select("a", F.col("to").alias("x"))
+        to_b = hooks.select(F.col("a").alias("b"), F.col("to").alias("y"))
         drawn = open_links.join(to_a, "a").join(to_b, "b").where("x != y")
         open_links = stored(
             drawn.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links"

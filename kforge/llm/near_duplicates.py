@@ -150,15 +150,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Class of every document: the smallest id that near-duplicate links reach.
 
     Links join texts with a weighted Jaccard similarity of ``SIMILARITY`` or
-    more.  Returns one row per different non-null ``doc_id``: ``doc_id``,
-    ``class_id`` and ``kept`` (the document that stands for its class).  Null
-    and empty texts are equal texts.  Rows that repeat an id count as one
-    document with the least of their texts.
+    more.  Returns one row per document: ``doc_id``, ``class_id`` and ``kept`` (the
+    document that stands for its class).  Null and empty texts are equal texts.
+    Exact repeats of a row count once; rows without an id are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
     hashed = stored(hashed_documents(docs), "words")
-    members = hashed.groupBy("doc_id").agg(F.min("digest").alias("digest"))
+    members = hashed.select("doc_id", "digest").distinct()
     texts = members.groupBy("digest").agg(F.min("doc_id").alias("id"))
     weights = spark.sparkContext.broadcast(common_weights(hashed))
 
@@ -169,11 +168,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 for words in batch.column(1)
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["digest", "keys"]
+                [batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"]
             )
 
-    sampled = hashed.select("digest", "words").mapInArrow(sample, "digest binary, keys array<bigint>")
-    sampled = sampled.groupBy("digest").agg(F.first("keys").alias("keys")).join(texts, "digest")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    sampled = hashed.select("doc_id", "words").mapInArrow(sample, f"id {key}, keys array<bigint>")
+    sampled = sampled.join(texts.select("id"), "id")
     banded = sampled.select("id", F.posexplode("keys").alias("band", "key"))
     groups = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     banded = stored(banded.join(groups, ["band", "key"]), "bands")
@@ -193,8 +193,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             ]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    links = spark.createDataFrame([], f"a {key}, b {key}")
     labels = banded.select("id", F.col("id").alias("component")).distinct()
     done = 0
     while True:
@@ -220,9 +218,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             if done >= LEAST_PASSES or pairs.isEmpty():
                 break
             continue
-        links = links.unionByName(found)
-        own = banded.select(F.col("id").alias("a"), F.col("id").alias("b")).distinct()
-        labels = connected_components(links.unionByName(own))
+        of_a = labels.select(F.col("id").alias("a"), F.col("component").alias("x"))
+        of_b = labels.select(F.col("id").alias("b"), F.col("component").alias("y"))
+        joined = found.join(of_a, "a").join(of_b, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("to"))
+        labels = stored(
+            labels.join(merged, "component", "left").select(
+                "id", F.coalesce("to", "component").alias("component")
+            ),
+            "classes",
+        )
     classes = texts.join(labels, "id", "left")
     return members.join(classes, "digest").select(
         "doc_id",

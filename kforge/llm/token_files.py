@@ -27,7 +27,7 @@ KNOWN_CHUNKS = 300_000
 LONGEST_KNOWN = 60
 
 #: Characters with the Unicode property White_Space.
-BLANKS = r"\t-\r \x85\xa0  -     　"
+BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[^{BLANKS}]+")
 
 
