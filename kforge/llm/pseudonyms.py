@@ -164,7 +164,8 @@ RULES: tuple[Rule, ...] = (
     ("ssn", re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", re.ASCII), social_security_number),
     ("phone", re.compile(r"(?<![\d+])(?:\+?1[ .-]?)?\(?(?P<area>\d{3})\)?[ .-]?(?P<exchange>[2-9]\d\d)"
                          r"[ .-](?P<line>\d{4})(?![\d-])", re.ASCII), phone_number),
-    ("card", re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])", re.ASCII), card_number),
+    ("card", re.compile(r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})"
+                        r"(?![\d-])", re.ASCII), card_number),
 )
 MARK = {"email": "@", "credential": None}
 DIGIT_RUN = re.compile(r"\d\d", re.ASCII)
