@@ -35,8 +35,7 @@ def _local_totals(group_cols: list[str], weight_cols: list[str]):
             start[0] = True
             for k in keys:
                 start[1:] |= k[1:] != k[:-1]
-            if prev_key is not None:
-                start[0] = any(k[0] != p for k, p in zip(keys, prev_key))
+            continued = prev_key is not None and all(k[0] == p for k, p in zip(keys, prev_key))
             seg = np.cumsum(start) - 1
             out = []
             new_carry = []
@@ -46,10 +45,10 @@ def _local_totals(group_cols: list[str], weight_cols: list[str]):
                 seg_start_idx = np.nonzero(start)[0]
                 base = np.concatenate([[0], csum])[seg_start_idx]
                 excl = csum - vals - base[seg]
-                if carry is not None and not start[0]:
+                if continued:
                     excl[seg == 0] += carry[wi]
                 last_seg = seg[-1]
-                tail = csum[-1] - base[last_seg] + (carry[wi] if (carry is not None and not start[0] and last_seg == 0) else 0)
+                tail = csum[-1] - base[last_seg] + (carry[wi] if continued and last_seg == 0 else 0)
                 new_carry.append(tail)
                 out.append(pa.array(excl, pa.int64()))
             carry = new_carry

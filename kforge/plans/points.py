@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +96,8 @@ def merge_point_deliveries_job(spark: SparkSession, folder: str, out_dir: str) -
     points = Tables(spark, folder).points
     state = None
     for i, week in enumerate(weekly_batches(points)):
-        batch = points.filter(F.date_trunc("week", "loaded_at") == F.lit(week))
+        next_week = week + timedelta(days=7)
+        batch = points.filter((F.col("loaded_at") >= week) & (F.col("loaded_at") < next_week))
         state = merge.merge_batch_state(spark, state, batch, f"{out_dir}/v{i:05d}")
     if state is None:
         return cleaning.current_deliveries(points)

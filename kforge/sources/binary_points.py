@@ -74,7 +74,8 @@ def binary_headers(chunks: DataFrame) -> DataFrame:
         & (F.col("_d") >= 1)
     )
     header_ok = F.coalesce(header_ok, F.lit(False))
-    need = F.lit(HEADER_BYTES) + F.lit(8) * F.col("_n") * F.col("_d")
+    exact = "decimal(20,0)"
+    need = F.col("_n").cast(exact) * F.col("_d").cast(exact) * 8 + HEADER_BYTES
     complete = F.col("_chunks") == F.col("_last") + 1
     status = (
         F.when(~header_ok, F.lit("bad_header"))

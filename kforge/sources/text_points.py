@@ -13,7 +13,7 @@ breaks (at most two per line) are grouped by ``(file_id, point_index)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kforge.functions.joins import small_side
@@ -70,6 +70,11 @@ def text_headers(numbered: DataFrame) -> DataFrame:
     return h.withColumn("header_ok", F.coalesce(good, F.lit(False)))
 
 
+def declared_values() -> Column:
+    """Values a header promises; a product beyond 64 bits counts as the greatest number."""
+    return F.coalesce(F.try_multiply("n", "d"), F.lit(2**63 - 1))
+
+
 def _line_values(numbered: DataFrame, good: DataFrame) -> DataFrame:
     """Value tokens of every line of a file with a usable header.
 
@@ -79,7 +84,7 @@ def _line_values(numbered: DataFrame, good: DataFrame) -> DataFrame:
     """
     vs = F.greatest(F.col("t0"), F.lit(3)) - 3
     skip = F.greatest(F.lit(0), F.lit(3) - F.col("t0"))
-    avail = F.least(F.col("ntok") - skip, F.col("n") * F.col("d") - vs)
+    avail = F.least(F.col("ntok") - skip, declared_values() - vs)
     vals = F.when(avail > 0, F.slice("tokens", (skip + 1).cast("int"), avail.cast("int"))).otherwise(
         F.array().cast("array<string>")
     )
@@ -166,7 +171,7 @@ def read_points_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     status = (
         headers.join(bad, "file_id", "left")
-        .withColumn("_need", F.col("n") * F.col("d"))
+        .withColumn("_need", declared_values())
         .withColumn(
             "status",
             F.when(~F.col("header_ok"), F.lit("bad_header"))
