@@ -27,9 +27,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kforge.llm.components import stored
 from kforge.llm.labels import document_labels, fold
 from kforge.session import ship_package
 
@@ -40,7 +41,7 @@ VOCABULARY = 50_000
 SAMPLE_PER_CLASS = 4_000
 DISCOUNT = 0.75
 LEAST_USES = 5
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.02
 TELLING_RATIO = 3
 OTHER_SHARE = 0.02
 COUNTED_WORDS = 200_000
@@ -104,23 +105,23 @@ def telling(counts: np.ndarray, documents: int) -> np.ndarray:
 
 
 def fit_class_models(
-    uses: np.ndarray, pairs: np.ndarray, counts: np.ndarray, documents: int
+    uses: np.ndarray, pairs: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray,
+    documents: int,
 ) -> ClassModels:
     """Interpolated Kneser-Ney models of both classes.
 
-    ``uses`` are the corpus counts by word number, ``pairs`` the sorted bigram
-    codes and ``counts`` how many ordinary and toxic documents hold them (one row
-    each), ``documents`` how many there are of each.  A code beyond all bigrams closes the table.
+    ``uses`` are the corpus counts by word number, ``pairs`` the sorted codes of
+    telling bigrams and ``counts`` how many ordinary and toxic documents hold them
+    (one row each).  Over all bigrams, ``contexts`` counts those that end in each
+    word, and ``totals`` sums the counts of those that start with it.
     """
     size = len(uses)
     shared = (uses + 1) / (uses + 1).sum()
-    contexts = np.array([np.bincount(pairs[n > 0] % size, minlength=size) for n in counts])
-    telling_words, telling_pairs = telling(contexts, documents), telling(counts, documents)
-    totals = [np.bincount(pairs // size, n, minlength=size) for n in counts]
-    pairs = np.append(pairs[telling_pairs], size * size)
+    telling_words = telling(contexts, documents)
+    pairs = np.append(pairs, size * size)
     before, after = np.minimum(pairs // size, size - 1), pairs % size
     models = []
-    for own_contexts, history, n in zip(contexts, totals, counts[:, telling_pairs]):
+    for own_contexts, history, n in zip(contexts, totals, counts):
         uses_of_pair = np.append(n, 0)
         contexts_used = np.where(telling_words, own_contexts, contexts.mean(axis=0))
         discounted = np.maximum(contexts_used - DISCOUNT, 0) / max(contexts_used.sum(), 1)
@@ -204,20 +205,33 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     ["pair", "ordinary", "toxic"],
                 )
 
-    counted = (
+    counted = stored(
         training.where(~F.col("for_scale"))
         .select("text", "label")
         .mapInArrow(count_pairs, "pair bigint, ordinary bigint, toxic bigint")
         .groupBy("pair")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toPandas()
-        .sort_values("pair")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
+        "pairs",
+    )
+
+    def by_word(number: Column, *values: Column) -> np.ndarray:
+        """Sums of two values over the bigrams of each word number: one row per value."""
+        sums = np.zeros((2, size))
+        rows = counted.groupBy(number.cast("bigint").alias("word")).agg(*map(F.sum, values)).toPandas()
+        sums[:, rows["word"].to_numpy(dtype=np.int64)] = rows.iloc[:, 1:].to_numpy(dtype=float).T
+        return sums
+
+    held = [F.col("ordinary"), F.col("toxic")]
+    contexts = by_word(F.col("pair") % size, *((n > 0).cast("int") for n in held))
+    totals = by_word(F.floor(F.col("pair") / size), *held)
+    more, fewer = F.greatest(*held), F.least(*held)
+    kept = counted.where((more >= max(LEAST_USES, LEAST_SHARE * used)) & (more >= TELLING_RATIO * (fewer + 1)))
+    told = kept.orderBy("pair").toPandas()
+    pairs = told["pair"].to_numpy(dtype=np.int64)
+    counts = told[["ordinary", "toxic"]].to_numpy(dtype=np.int64).T
+    model = spark.sparkContext.broadcast(
+        fit_class_models(uses, pairs, counts, contexts, totals, used)
     )
-    pairs = counted["pair"].to_numpy(dtype=np.int64)
-    counts = counted[["ordinary", "toxic"]].to_numpy().T
-    if not len(pairs):
-        pairs, counts = np.array([0]), np.zeros((2, 1), dtype=np.int64)
-    model = spark.sparkContext.broadcast(fit_class_models(uses, pairs, counts, used))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = numbered()
