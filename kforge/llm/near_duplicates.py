@@ -9,15 +9,21 @@ and there are few of them however large the corpus is, so they can be broadcast.
 
 Improved consistent weighted sampling draws ``BANDS * ROWS`` samples per text; two
 texts draw the same sample with a probability equal to their weighted Jaccard
-similarity.  Texts that agree on a whole band are candidates.  Within a band's
-group every text is compared with one other, not with all: once two texts are
-linked, they count as one, and groups that still hold unlinked texts are compared
-again around another text until a pass over all groups finds no new link.
+similarity.  Texts that agree on a whole band form a group.  Two of them are
+compared word by word only if at least ``LEAST_AGREEING`` of all their samples agree,
+which the short signatures of the texts tell.
+
+At first every text of a group is compared with the group's smallest id, which
+joins large groups of copies without looking at their pairs.  Groups that still
+hold several classes are then searched whole, in blocks of ``BLOCK_TEXTS``: every text
+is compared with the text of each other class that agrees with it most.  This
+repeats until it finds no new link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +39,8 @@ BANDS = 10
 ROWS = 3
 COMMON_SHARE = 0.01
 COUNTERS = 1 << 18
-LEAST_PASSES = 3
+LEAST_AGREEING = 16
+BLOCK_TEXTS = 1500
 BLOCK = 8192
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -65,8 +72,8 @@ def weighted(words: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndar
     return shingles, uses * common[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
 
 
-def consistent_samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One key per band from the improved consistent weighted samples of a set."""
+def consistent_samples(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key per band from the improved consistent weighted samples of a set, and a byte per sample."""
     count = BANDS * ROWS
     seeds = scrambled(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN)[:, None]
     best = np.full(count, np.inf, dtype=np.float32)
@@ -95,7 +102,29 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     keys = np.zeros(BANDS, dtype=np.uint64)
     for row in range(ROWS):
         keys = scrambled(keys * GOLDEN + chosen[row::ROWS])
-    return keys.view(np.int64)
+    return keys.view(np.int64), (chosen & np.uint64(255)).astype(np.uint8).view(np.int8)
+
+
+def closest_in_other_classes(
+    signatures: np.ndarray, classes: np.ndarray, blocks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs to compare: each text with the closest text of every other class.
+
+    Only pairs with ``LEAST_AGREEING`` equal samples count.  If the texts come from two
+    blocks, only pairs across them do.
+    """
+    agreeing = np.zeros((len(classes), len(classes)), dtype=np.int8)
+    for sample in signatures.T:
+        agreeing += sample[:, None] == sample
+    apart = classes[:, None] != classes
+    if blocks.min() != blocks.max():
+        apart &= blocks[:, None] != blocks
+    one, other = np.nonzero(apart & (agreeing >= LEAST_AGREEING))
+    order = np.lexsort((other, -agreeing[one, other], classes[other], one))
+    one, other = one[order], other[order]
+    first = np.ones(len(one), dtype=bool)
+    first[1:] = (one[1:] != one[:-1]) | (classes[other[1:]] != classes[other[:-1]])
+    return one[first], other[first]
 
 
 def weighted_jaccard(
@@ -146,6 +175,18 @@ def common_weights(texts: DataFrame) -> np.ndarray:
     return weights
 
 
+def merged_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``id``, ``component``) after joining the classes that ``links`` between ids connect."""
+    of_a = labels.select(F.col("id").alias("a"), F.col("component").alias("x"))
+    of_b = labels.select(F.col("id").alias("b"), F.col("component").alias("y"))
+    joined = links.join(of_a, "a").join(of_b, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("to"))
+    return stored(
+        labels.join(merged, "component", "left").select("id", F.coalesce("to", "component").alias("component")),
+        "classes",
+    )
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Class of every document: the smallest id that near-duplicate links reach.
 
@@ -163,18 +204,26 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [
+            drawn = [
                 consistent_samples(*weighted(words.values.to_numpy(), weights.value))
                 for words in batch.column(1)
             ]
+            keys, signatures = zip(*drawn) if drawn else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"]
+                [
+                    batch.column(0),
+                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(signatures, pa.list_(pa.int8())),
+                ],
+                ["id", "keys", "signature"],
             )
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    sampled = hashed.select("doc_id", "words").mapInArrow(sample, f"id {key}, keys array<bigint>")
+    sampled = hashed.select("doc_id", "words").mapInArrow(
+        sample, f"id {key}, keys array<bigint>, signature array<tinyint>"
+    )
     sampled = sampled.join(texts.select("id"), "id")
-    banded = sampled.select("id", F.posexplode("keys").alias("band", "key"))
+    banded = sampled.select("id", "signature", F.posexplode("keys").alias("band", "key"))
     groups = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     banded = stored(banded.join(groups, ["band", "key"]), "bands")
     candidates = banded.select("id").distinct().join(texts, "id")
@@ -193,41 +242,82 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             ]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    labels = banded.select("id", F.col("id").alias("component")).distinct()
-    done = 0
-    while True:
-        salt = F.xxhash64("id", F.lit(done)) if done else F.lit(0)
-        current = banded.join(labels, "id").withColumn("rank", salt)
-        centre = F.min(F.struct("rank", "id", "component"))
-        centres = (
-            current.groupBy("band", "key")
-            .agg(centre.alias("centre"), F.max("component").alias("last"), F.min("component").alias("first"))
-            .where("first != last")
-            .select("band", "key", F.col("centre.id").alias("b"), F.col("centre.component").alias("of"))
-        )
-        pairs = current.join(centres, ["band", "key"]).where("component != of")
-        pairs = pairs.select(F.col("id").alias("a"), "b").distinct()
-        found = stored(
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` that are similar enough."""
+        return stored(
             pairs.join(wanted.withColumnRenamed("id", "a"), "a")
             .join(wanted.select(F.col("id").alias("b"), F.col("words").alias("other_words")), "b")
             .mapInArrow(compare, f"a {key}, b {key}"),
             "links",
         )
-        done += 1
-        if found.isEmpty():
-            if done >= LEAST_PASSES or pairs.isEmpty():
-                break
-            continue
-        of_a = labels.select(F.col("id").alias("a"), F.col("component").alias("x"))
-        of_b = labels.select(F.col("id").alias("b"), F.col("component").alias("y"))
-        joined = found.join(of_a, "a").join(of_b, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-        merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("to"))
-        labels = stored(
-            labels.join(merged, "component", "left").select(
-                "id", F.coalesce("to", "component").alias("component")
-            ),
-            "classes",
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of each search; the rows of a search follow each other, also over several batches."""
+        held = None
+        for batch in chain(batches, [None]):
+            parts = [part for part in (held, batch) if part is not None and part.num_rows]
+            if not parts:
+                continue
+            rows = pa.Table.from_batches(parts)
+            rows = rows.combine_chunks().to_batches()[0]
+            search = rows.column("search").to_numpy()
+            starts = np.flatnonzero(np.append(True, search[1:] != search[:-1]))
+            ends = np.append(starts[1:], len(search))
+            if batch is not None:
+                held = rows.slice(starts[-1])
+                starts, ends = starts[:-1], ends[:-1]
+            signatures = rows.column("signature").flatten().to_numpy().reshape(len(search), -1)
+            classes = rows.column("component").to_numpy(zero_copy_only=False)
+            blocks = rows.column("block").to_numpy()
+            for start, end in zip(starts, ends):
+                part = slice(start, end)
+                one, other = closest_in_other_classes(signatures[part], classes[part], blocks[part])
+                if len(one):
+                    ids = rows.column("id").slice(start, end - start)
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(np.minimum(one, other))), ids.take(pa.array(np.maximum(one, other)))],
+                        ["a", "b"],
+                    )
+
+    def between_classes(labels: DataFrame) -> DataFrame:
+        """Pairs to compare in the groups that hold several classes."""
+        current = banded.join(labels, "id")
+        several = (
+            current.groupBy("band", "key")
+            .agg(
+                F.min("component").alias("first"),
+                F.max("component").alias("last"),
+                F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"),
+            )
+            .where("first != last")
+            .select("band", "key", "blocks")
+        )
+        return (
+            current.join(several, ["band", "key"])
+            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
+            .withColumn("search", F.xxhash64("band", "key", "low", "high"))
+            .select("search", "id", "signature", "component", "block")
+            .repartition("search")
+            .sortWithinPartitions("search", "id")
+            .mapInArrow(closest, f"a {key}, b {key}")
+            .distinct()
         )
+
+    centres = banded.groupBy("band", "key").agg(F.min(F.struct("id", "signature")).alias("centre"))
+    equal = F.zip_with("signature", "centre.signature", lambda x, y: x == y)
+    around_centres = (
+        banded.join(centres, ["band", "key"])
+        .where((F.col("id") != F.col("centre.id")) & (F.size(F.filter(equal, lambda x: x)) >= LEAST_AGREEING))
+        .select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
+        .distinct()
+    )
+    labels = banded.select("id", F.col("id").alias("component")).distinct()
+    labels = merged_classes(labels, verified(around_centres))
+    while not (found := verified(between_classes(labels))).isEmpty():
+        labels = merged_classes(labels, found)
     classes = texts.join(labels, "id", "left")
     return members.join(classes, "digest").select(
         "doc_id",

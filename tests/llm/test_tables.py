@@ -10,7 +10,7 @@ import pytest
 
 from kforge.llm.fingerprints import fingerprint_documents
 from kforge.llm.licenses import scan_licenses
-from kforge.llm.near_duplicates import near_duplicate_classes
+from kforge.llm.near_duplicates import closest_in_other_classes, near_duplicate_classes
 from kforge.llm.near_vectors import near_duplicate_vectors
 from kforge.llm.packing import packed_pieces
 from kforge.llm.quality import score_quality
@@ -79,3 +79,16 @@ def test_scores_without_labels_and_without_rows(spark, docs, score, label):
     labels = spark.createDataFrame([], f"doc_id bigint, {label} int")
     assert score(docs, labels).count() == 12
     assert score(docs.limit(0), labels).count() == 0
+
+
+def test_search_of_a_group_pairs_each_text_with_the_closest_of_other_classes():
+    base = np.arange(30, dtype=np.int8)
+    near, far = base.copy(), base.copy()
+    near[:5], far[:20] = -1, -2
+    signatures = np.stack([base, base, near, far])
+    one_block, two_blocks = np.zeros(4, dtype=int), np.array([0, 1, 0, 1])
+    classes = np.array([7, 8, 8, 9])
+    pairs = {tuple(pair) for pair in zip(*closest_in_other_classes(signatures, classes, one_block))}
+    assert pairs == {(0, 1), (1, 0), (2, 0)}
+    pairs = {tuple(pair) for pair in zip(*closest_in_other_classes(signatures, classes, two_blocks))}
+    assert pairs == {(0, 1), (1, 0)}
