@@ -1,8 +1,9 @@
 """Licences that texts declare, recognised sentence by sentence.
 
-A text is cut into sentences.  Each sentence that speaks of licensing is
-normalised (lower case, words and version numbers only) and mapped to the
-identifier of a known licence sentence.  The sequence of identifiers is then
+A text is cut into sentences, which end at full stops and blank lines, so a
+wrapped sentence stays whole.  Each sentence that speaks of licensing is
+normalised (lower case, words and version numbers only), and every known licence
+statement in it gives an identifier.  The sequence of identifiers is then
 matched against ordered rules: longer rules come first, and the sentences a
 rule explains are not used again.  Only SQL functions are involved, within one
 pass over the table.
@@ -19,7 +20,16 @@ TOPIC = (
     "|spdx|copying|endorse"
 )
 
-#: Identifier of a licence sentence, and the pattern of its normalised form. The first match counts.
+#: Lines that are a statement of their own, also without a full stop or blank lines around them.
+OWN_LINE = (
+    r"(?im)^[^\p{L}\p{N}(©\n]*(?:(?:the )?mit licen[sc]e(?: \(mit\))?|spdx-licen[sc]e-identifier:.*"
+    r"|(?:copyright|\(c\)|©)[ \t(c)©]*\d{4}.*)$"
+)
+
+#: End of a sentence. A line without letters and digits, such as an empty comment line, counts as blank.
+SENTENCE_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+|(?<=[.!?])\s+"
+
+#: Identifier of a licence statement, and its pattern in a normalised sentence. At one place the first match counts.
 SENTENCES = (
     ("SPDX-APACHE-2.0", r"spdx license identifier apache 2\.0"),
     ("SPDX-MIT", r"spdx license identifier mit"),
@@ -37,20 +47,21 @@ SENTENCES = (
     ("MIT-NOTICE", r"above copyright notice and this permission notice shall be included"),
     ("MIT-ASIS", r"the software is provided as is without warranty of any kind"),
     ("MIT-LIABILITY", r"in no event shall the authors or copyright holders be liable"),
-    ("ISC-GRANT", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("ISC-GRANT", r"permission to use copy modify and (or )?distribute this software for any purpose"),
+    ("ISC-ASIS", r"the software is provided as is and \w+( \w+)? disclaims all warranties"),
     ("BSD-GRANT", r"redistribution and use in source and binary forms with or without modification"),
     ("BSD-SOURCE", r"redistributions of source code must retain the above copyright notice"),
     ("BSD-BINARY", r"redistributions in binary form must reproduce the above copyright notice"),
     ("BSD-ENDORSE", r"be used to endorse or promote products derived from this software"),
     ("BSD-ASIS", r"this software is provided by the copyright holders and contributors as is"),
     ("BSD-LIABILITY", r"in no event shall the copyright (holder|owner)s? or contributors be liable"),
-    ("AGPL-3", r"gnu affero general public licen[sc]e.*version 3"),
-    ("LGPL-2.1", r"gnu (lesser|library) general public licen[sc]e.*version 2(\.1)?\b"),
-    ("LGPL-3", r"gnu lesser general public licen[sc]e.*version 3"),
-    ("GPL-2-LATER", r"gnu general public licen[sc]e.*version 2\b.*any later version"),
-    ("GPL-3-LATER", r"gnu general public licen[sc]e.*version 3\b.*any later version"),
-    ("GPL-2", r"gnu general public licen[sc]e.*version 2\b"),
-    ("GPL-3", r"gnu general public licen[sc]e.*version 3\b"),
+    ("AGPL-3", r"gnu affero general public licen[sc]e.*?version 3"),
+    ("LGPL-2.1", r"gnu (lesser|library) general public licen[sc]e.*?version 2(\.1)?\b"),
+    ("LGPL-3", r"gnu lesser general public licen[sc]e.*?version 3"),
+    ("GPL-2-LATER", r"gnu general public licen[sc]e.*?version 2\b.*?any later version"),
+    ("GPL-3-LATER", r"gnu general public licen[sc]e.*?version 3\b.*?any later version"),
+    ("GPL-2", r"gnu general public licen[sc]e.*?version 2\b"),
+    ("GPL-3", r"gnu general public licen[sc]e.*?version 3\b"),
     ("GPL-WARRANTY", r"without even the implied warranty of merchantability or fitness"),
     ("GPL-COPY", r"you should have received a copy of the gnu"),
     ("MPL-2.0", r"mozilla public licen[sc]e,? (version |v )?2\.0"),
@@ -73,6 +84,7 @@ RULES = (
     ("MIT", ("MIT-GRANT", "MIT-NOTICE", "MIT-ASIS", "MIT-LIABILITY")),
     ("BSD-3-Clause", ("BSD-GRANT", "BSD-SOURCE", "BSD-BINARY", "BSD-ENDORSE", "BSD-ASIS", "BSD-LIABILITY")),
     ("BSD-2-Clause", ("BSD-GRANT", "BSD-SOURCE", "BSD-BINARY", "BSD-ASIS", "BSD-LIABILITY")),
+    ("ISC", ("ISC-GRANT", "ISC-ASIS")),
     ("ISC", ("ISC-GRANT", "MIT-ASIS")),
     ("GPL-2.0-or-later", ("GPL-2-LATER", "GPL-WARRANTY", "GPL-COPY")),
     ("GPL-3.0-or-later", ("GPL-3-LATER", "GPL-WARRANTY", "GPL-COPY")),
@@ -113,12 +125,18 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(words, r"\s+", " "))
 
 
-def sentence_identifier(sentence: Column) -> Column:
-    """Identifier of a normalised licence sentence, or ``UNKNOWN``."""
-    known = F.when(F.lit(False), F.lit(UNKNOWN))
-    for name, pattern in SENTENCES:
-        known = known.when(sentence.rlike(pattern), F.lit(name))
-    return known.otherwise(F.lit(UNKNOWN))
+def statement_identifiers(sentence: Column) -> Column:
+    """Identifiers of the licence statements in a normalised sentence, or ``UNKNOWN`` alone."""
+    any_statement = "|".join(f"(?:{pattern})" for _, pattern in SENTENCES)
+
+    def identifier(statement: Column) -> Column:
+        known = F.when(F.lit(False), F.lit(UNKNOWN))
+        for name, pattern in SENTENCES:
+            known = known.when(statement.rlike(pattern), F.lit(name))
+        return known.otherwise(F.lit(UNKNOWN))
+
+    found = F.transform(F.regexp_extract_all(sentence, F.lit(any_statement), F.lit(0)), identifier)
+    return F.when(sentence.rlike(any_statement), found).otherwise(F.array(F.lit(UNKNOWN)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -129,9 +147,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     sentence that speaks of licensing but is not known).  Texts without such
     sentences, null and empty ones included, have empty arrays.
     """
-    sentences = F.split("text", r"[\r\n]+|(?<=[.!?;:])[ \t]+")
+    lines = F.regexp_replace("text", r"\r\n?", "\n")
+    sentences = F.split(F.regexp_replace(lines, OWN_LINE, "\n\n$0\n\n"), SENTENCE_END)
     topical = F.filter(sentences, lambda s: s.rlike(f"(?i){TOPIC}|\\bcc0|\\bcc[ -]by"))
-    found = F.transform(F.transform(topical, normalised), sentence_identifier)
+    found = F.flatten(F.transform(F.transform(topical, normalised), statement_identifiers))
     speaks = F.col("text").rlike(f"(?i){TOPIC}|\\bcc0|\\bcc[ -]by")
     scanned = docs.select(
         "doc_id", F.when(speaks, found).otherwise(F.array().cast("array<string>")).alias("sentences")

@@ -53,6 +53,68 @@ def test_licenses_by_ordered_rules(spark, docs):
     assert found[11] == ["All-Rights-Reserved"] and found[8] == found[9] == found[0] == []
 
 
+WRAPPED_NOTICES = {
+    "GPL-2.0-or-later": """
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "BSD-2-Clause": """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DAMAGES.""",
+    "MIT": """Copyright (c) 2020 Someone
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software, to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE.""",
+    "Apache-2.0": """# Licensed under the Apache
+# License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.""",
+}
+
+
+def test_wrapped_notices_are_recognised(spark):
+    rows = [(name, text.replace("\n", end)) for name, text in WRAPPED_NOTICES.items() for end in ("\n", "\r\n")]
+    rows += [("GPL-2.0-or-later", " ".join(WRAPPED_NOTICES["GPL-2.0-or-later"].split()))]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 11
+    assert all(r.licenses == [r.doc_id] for r in found), found
+
+
+def test_statements_on_lines_of_their_own_stay_apart(spark):
+    text = "The MIT License (MIT)\nCopyright (c) 2020 X\nLicensed under the Apache License 2.0\nCC BY 4.0"
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert row.licenses == ["Apache-2.0", "MIT", "CC-BY-4.0"]
+    assert row.sentences == ["MIT-TITLE", "COPYRIGHT", "APACHE-2.0", "CC-BY-4.0"]
+
+
 def test_pieces_cover_all_tokens(docs):
     rows = packed_pieces(docs, tokenizer_file(BYTE_BPE)).collect()
     for doc_id in range(12):
