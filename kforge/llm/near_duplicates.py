@@ -2,10 +2,15 @@
 
 Texts that are equal are grouped first, so the rest works on one row per
 different text.  A text is the weighted set of its runs of ``SHINGLE_WORDS``
-words.  A shingle weighs its uses in the text times its inverse document
-frequency, which is taken from a table of hashed counts over all documents.  Only
-shingles in more than ``COMMON_SHARE`` of the documents weigh less than the most,
-and there are few of them however large the corpus is, so they can be broadcast.
+words.  Two texts are near duplicates if the Jaccard similarity of these sets, with
+the uses of each shingle, is ``SIMILARITY`` or more.
+
+Weights only steer the search for such texts: a shingle weighs its uses in the text
+times a factor from 1 to ``RAREST``, which follows its inverse document frequency.
+The range is narrow, so that the many near copies of a text do not make what they
+share worthless.  The frequency is taken from a table of hashed counts over all
+different texts.  Only shingles in more than ``COMMON_SHARE`` of them weigh less than
+the most, and there are few of them however large the corpus is, so they can be broadcast.
 
 Improved consistent weighted sampling draws ``BANDS * ROWS`` samples per text; two
 texts draw the same sample with a probability equal to their weighted Jaccard
@@ -38,6 +43,7 @@ SIMILARITY = 0.8
 BANDS = 10
 ROWS = 3
 COMMON_SHARE = 0.01
+RAREST = 1.2
 COUNTERS = 1 << 18
 LEAST_AGREEING = 16
 BLOCK_TEXTS = 1500
@@ -127,10 +133,8 @@ def closest_in_other_classes(
     return one[first], other[first]
 
 
-def weighted_jaccard(
-    one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]
-) -> float:
-    """Sum of smaller weights over sum of greater weights."""
+def jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
+    """Sum of smaller uses over sum of greater uses of the shingles of two texts."""
     _, a, b = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
     shared = np.minimum(one[1][a], other[1][b]).sum()
     return float(shared / (one[1].sum() + other[1].sum() - shared))
@@ -149,7 +153,7 @@ def hashed_documents(docs: DataFrame) -> DataFrame:
 
 
 def common_weights(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency by hashed counter, the same for all but common shingles."""
+    """Factor by hashed counter from the inverse document frequency, the same for all but common shingles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
@@ -169,10 +173,10 @@ def common_weights(texts: DataFrame) -> np.ndarray:
         .where(F.col("n") > COMMON_SHARE * total)
         .collect()
     )
-    weights = np.full(COUNTERS, -np.log(COMMON_SHARE))
+    rarity = np.ones(COUNTERS)
     for row in rows:
-        weights[row.counter] = np.log((total + 1) / row.n)
-    return weights
+        rarity[row.counter] = np.log((total + 1) / row.n) / np.log((total + 1) / (COMMON_SHARE * total))
+    return 1 + (RAREST - 1) * rarity
 
 
 def merged_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -190,17 +194,23 @@ def merged_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Class of every document: the smallest id that near-duplicate links reach.
 
-    Links join texts with a weighted Jaccard similarity of ``SIMILARITY`` or
-    more.  Returns one row per document: ``doc_id``, ``class_id`` and ``kept`` (the
+    Links join texts with a Jaccard similarity of ``SIMILARITY`` or more.  Returns one row per document: ``doc_id``, ``class_id`` and ``kept`` (the
     document that stands for its class).  Null and empty texts are equal texts.
     Exact repeats of a row count once; rows without an id are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    hashed = stored(hashed_documents(docs), "words")
-    members = hashed.select("doc_id", "digest").distinct()
-    texts = members.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    weights = spark.sparkContext.broadcast(common_weights(hashed))
+    hashed = hashed_documents(docs)
+    members = stored(hashed.select("doc_id", "digest").distinct(), "members")
+    texts = stored(members.groupBy("digest").agg(F.min("doc_id").alias("id")), "texts")
+    first = texts.withColumnRenamed("id", "doc_id")
+    different = stored(
+        hashed.join(first, ["doc_id", "digest"])
+        .dropDuplicates(["doc_id", "digest"])
+        .select(F.col("doc_id").alias("id"), "words"),
+        "words",
+    )
+    weights = spark.sparkContext.broadcast(common_weights(different))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,25 +229,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             )
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    sampled = hashed.select("doc_id", "words").mapInArrow(
-        sample, f"id {key}, keys array<bigint>, signature array<tinyint>"
-    )
-    sampled = sampled.join(texts.select("id"), "id")
+    sampled = different.mapInArrow(sample, f"id {key}, keys array<bigint>, signature array<tinyint>")
     banded = sampled.select("id", "signature", F.posexplode("keys").alias("band", "key"))
     groups = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     banded = stored(banded.join(groups, ["band", "key"]), "bands")
-    candidates = banded.select("id").distinct().join(texts, "id")
-    wanted = stored(
-        hashed.join(candidates, "digest").where(F.col("doc_id") == F.col("id")).select("id", "words"),
-        "candidates",
-    ).dropDuplicates(["id"])
+    wanted = different.join(banded.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    wanted = stored(wanted, "candidates")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = [
-                weighted_jaccard(
-                    weighted(x.values.to_numpy(), weights.value), weighted(y.values.to_numpy(), weights.value)
-                ) >= SIMILARITY
+                jaccard(shingle_uses(x.values.to_numpy()), shingle_uses(y.values.to_numpy())) >= SIMILARITY
                 for x, y in zip(batch.column("words"), batch.column("other_words"))
             ]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))

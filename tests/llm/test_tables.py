@@ -37,6 +37,22 @@ def test_near_duplicates(docs):
     assert classes == {i: {6: 0, 7: 1, 9: 8}.get(i, i) for i in range(12)}
 
 
+def test_near_copies_of_a_text_that_fills_a_third_of_the_rows(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    base = rng.choices(vocabulary, k=200)
+    texts = [rng.choices(vocabulary, k=200) for _ in range(200)] + [[*base] for _ in range(100)]
+    for edits, text in enumerate(texts[200:260]):
+        for place in (30, 90, 150)[: 1 + edits % 3]:
+            text[place] = f"edit{edits}x{place}"
+    shingles = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    alike = [len(s & shingles[-1]) / len(s | shingles[-1]) >= 0.8 for s in shingles]
+    assert alike == [False] * 200 + [True] * 100
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()}
+    assert classes == {i: min(i, 200) for i in range(300)}
+
+
 def test_fingerprints_estimate_shared_shingles(docs):
     rows = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     assert len(rows) == 12
