@@ -20,15 +20,14 @@ which the short signatures of the texts tell.
 
 At first every text of a group is compared with the group's smallest id, which
 joins large groups of copies without looking at their pairs.  Groups that still
-hold several classes are then searched whole, in blocks of ``BLOCK_TEXTS``: every text
-is compared with the text of each other class that agrees with it most.  This
-repeats until it finds no new link.
+hold several classes are then searched whole, in blocks of ``BLOCK_TEXTS``: every pair
+of texts that agree enough is compared, unless links found before it have joined
+their classes.  So no pair is left that could still join two classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -111,26 +110,73 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.nd
     return keys.view(np.int64), (chosen & np.uint64(255)).astype(np.uint8).view(np.int8)
 
 
-def closest_in_other_classes(
-    signatures: np.ndarray, classes: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs to compare: each text with the closest text of every other class.
+def agreeing_in_other_classes(signatures: np.ndarray, classes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Equal samples of each pair of texts, 0 for pairs that need no comparison.
 
-    Only pairs with ``LEAST_AGREEING`` equal samples count.  If the texts come from two
-    blocks, only pairs across them do.
+    These are pairs of one class and those with fewer than ``LEAST_AGREEING`` equal
+    samples.  If the texts come from two blocks, only pairs across them count.
     """
     agreeing = np.zeros((len(classes), len(classes)), dtype=np.int8)
     for sample in signatures.T:
         agreeing += sample[:, None] == sample
-    apart = classes[:, None] != classes
+    wanted = (agreeing >= LEAST_AGREEING) & (classes[:, None] != classes)
     if blocks.min() != blocks.max():
-        apart &= blocks[:, None] != blocks
-    one, other = np.nonzero(apart & (agreeing >= LEAST_AGREEING))
-    order = np.lexsort((other, -agreeing[one, other], classes[other], one))
-    one, other = one[order], other[order]
-    first = np.ones(len(one), dtype=bool)
-    first[1:] = (one[1:] != one[:-1]) | (classes[other[1:]] != classes[other[:-1]])
-    return one[first], other[first]
+        wanted &= blocks[:, None] != blocks
+    return np.where(wanted, agreeing, np.int8(0))
+
+
+def joining_pairs(
+    agreeing: np.ndarray, classes: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]
+) -> list[tuple[int, int]]:
+    """Positions of similar texts whose links join all classes that any pair in ``agreeing`` can join.
+
+    ``texts`` has the shingles of each text and their uses.  The pairs of a text are
+    compared in the order of their equal samples.
+    """
+    joined = np.unique(classes, return_inverse=True)[1]
+    numbers = np.unique(np.concatenate([shingles for shingles, _ in texts]), return_inverse=True)[1]
+    numbers = np.split(numbers, np.cumsum([len(shingles) for shingles, _ in texts])[:-1])
+    totals = [int(uses.sum()) for _, uses in texts]
+    own = np.zeros(max(n.max() for n in numbers) + 1, dtype=np.int64)
+    found = []
+    for one in range(len(texts)):
+        others = one + 1 + np.flatnonzero(agreeing[one, one + 1 :] * (joined[one + 1 :] != joined[one]))
+        own[numbers[one]] = texts[one][1]
+        for other in others[np.argsort(-agreeing[one, others], kind="stable")]:
+            if joined[other] == joined[one]:
+                continue
+            shared = int(np.minimum(own[numbers[other]], texts[other][1]).sum())
+            if shared / (totals[one] + totals[other] - shared) >= SIMILARITY:
+                found.append((one, int(other)))
+                joined[joined == joined[other]] = joined[one]
+        own[numbers[one]] = 0
+    return found
+
+
+def searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``search``, which follow each other, also over several batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        search = batch.column("search").to_numpy()
+        starts = [0, *(np.flatnonzero(search[1:] != search[:-1]) + 1), len(search)]
+        for start, end in zip(starts, starts[1:]):
+            if held and held[0].column("search")[0].as_py() != search[start]:
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def agreeing_rows(rows: pa.RecordBatch) -> np.ndarray:
+    """``agreeing_in_other_classes`` of the rows of a search."""
+    return agreeing_in_other_classes(
+        rows.column("signature").flatten().to_numpy().reshape(rows.num_rows, -1),
+        rows.column("component").to_numpy(zero_copy_only=False),
+        rows.column("block").to_numpy(),
+    )
 
 
 def jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
@@ -253,36 +299,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             "links",
         )
 
-    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of each search; the rows of a search follow each other, also over several batches."""
-        held = None
-        for batch in chain(batches, [None]):
-            parts = [part for part in (held, batch) if part is not None and part.num_rows]
-            if not parts:
-                continue
-            rows = pa.Table.from_batches(parts)
-            rows = rows.combine_chunks().to_batches()[0]
-            search = rows.column("search").to_numpy()
-            starts = np.flatnonzero(np.append(True, search[1:] != search[:-1]))
-            ends = np.append(starts[1:], len(search))
-            if batch is not None:
-                held = rows.slice(starts[-1])
-                starts, ends = starts[:-1], ends[:-1]
-            signatures = rows.column("signature").flatten().to_numpy().reshape(len(search), -1)
-            classes = rows.column("component").to_numpy(zero_copy_only=False)
-            blocks = rows.column("block").to_numpy()
-            for start, end in zip(starts, ends):
-                part = slice(start, end)
-                one, other = closest_in_other_classes(signatures[part], classes[part], blocks[part])
-                if len(one):
-                    ids = rows.column("id").slice(start, end - start)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(np.minimum(one, other))), ids.take(pa.array(np.maximum(one, other)))],
-                        ["a", "b"],
-                    )
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows that have a text to be compared with in their search."""
+        for rows in searches(batches):
+            yield rows.filter(pa.array(agreeing_rows(rows).any(axis=1)))
+
+    def join_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between the classes of each search."""
+        for rows in searches(batches):
+            texts = [shingle_uses(words.values.to_numpy()) for words in rows.column("words")]
+            pairs = joining_pairs(agreeing_rows(rows), rows.column("component").to_numpy(zero_copy_only=False), texts)
+            if pairs:
+                one, other = (rows.column("id").take(pa.array(side)) for side in zip(*pairs))
+                yield pa.RecordBatch.from_arrays([one, other], ["a", "b"])
 
     def between_classes(labels: DataFrame) -> DataFrame:
-        """Pairs to compare in the groups that hold several classes."""
+        """Links between classes, from the groups that hold several."""
         current = banded.join(labels, "id")
         several = (
             current.groupBy("band", "key")
@@ -294,7 +326,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             .where("first != last")
             .select("band", "key", "blocks")
         )
-        return (
+        compared = (
             current.join(several, ["band", "key"])
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
@@ -304,9 +336,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             .select("search", "id", "signature", "component", "block")
             .repartition("search")
             .sortWithinPartitions("search", "id")
-            .mapInArrow(closest, f"a {key}, b {key}")
-            .distinct()
         )
+        compared = stored(compared.mapInArrow(with_partner, compared.schema), "searches")
+        links = (
+            compared.join(wanted, "id")
+            .repartition("search")
+            .sortWithinPartitions("search", "id")
+            .mapInArrow(join_classes, f"a {key}, b {key}")
+        )
+        return stored(links.distinct(), "links")
 
     centres = banded.groupBy("band", "key").agg(F.min(F.struct("id", "signature")).alias("centre"))
     equal = F.zip_with("signature", "centre.signature", lambda x, y: x == y)
@@ -318,8 +356,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     labels = banded.select("id", F.col("id").alias("component")).distinct()
     labels = merged_classes(labels, verified(around_centres))
-    while not (found := verified(between_classes(labels))).isEmpty():
-        labels = merged_classes(labels, found)
+    labels = merged_classes(labels, between_classes(labels))
     classes = texts.join(labels, "id", "left")
     return members.join(classes, "digest").select(
         "doc_id",

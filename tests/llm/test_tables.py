@@ -10,7 +10,7 @@ import pytest
 
 from kforge.llm.fingerprints import fingerprint_documents
 from kforge.llm.licenses import scan_licenses
-from kforge.llm.near_duplicates import closest_in_other_classes, near_duplicate_classes
+from kforge.llm.near_duplicates import agreeing_in_other_classes, joining_pairs, near_duplicate_classes
 from kforge.llm.near_vectors import near_duplicate_vectors
 from kforge.llm.packing import packed_pieces
 from kforge.llm.quality import score_quality
@@ -159,14 +159,26 @@ def test_scores_without_labels_and_without_rows(spark, docs, score, label):
     assert score(docs.limit(0), labels).count() == 0
 
 
-def test_search_of_a_group_pairs_each_text_with_the_closest_of_other_classes():
+def test_search_of_a_group_compares_agreeing_texts_of_other_classes():
     base = np.arange(30, dtype=np.int8)
     near, far = base.copy(), base.copy()
     near[:5], far[:20] = -1, -2
     signatures = np.stack([base, base, near, far])
     one_block, two_blocks = np.zeros(4, dtype=int), np.array([0, 1, 0, 1])
     classes = np.array([7, 8, 8, 9])
-    pairs = {tuple(pair) for pair in zip(*closest_in_other_classes(signatures, classes, one_block))}
-    assert pairs == {(0, 1), (1, 0), (2, 0)}
-    pairs = {tuple(pair) for pair in zip(*closest_in_other_classes(signatures, classes, two_blocks))}
+    pairs = {tuple(pair) for pair in np.argwhere(agreeing_in_other_classes(signatures, classes, one_block))}
+    assert pairs == {(0, 1), (1, 0), (0, 2), (2, 0)}
+    pairs = {tuple(pair) for pair in np.argwhere(agreeing_in_other_classes(signatures, classes, two_blocks))}
     assert pairs == {(0, 1), (1, 0)}
+
+
+def test_classes_join_by_a_pair_that_looks_less_alike_than_a_failing_one():
+    text = np.arange(100, dtype=np.uint64)
+    once = np.ones(100, dtype=np.int64)
+    failing, alike = text.copy(), text.copy()
+    failing[:15] += np.uint64(1000)
+    alike[:10] += np.uint64(2000)
+    agreeing = np.zeros((3, 3), dtype=np.int8)
+    agreeing[0, 1:] = agreeing[1:, 0] = 29, 20
+    classes = np.array([4, 5, 5])
+    assert joining_pairs(agreeing, classes, [(text, once), (failing, once), (alike, once)]) == [(0, 2)]
