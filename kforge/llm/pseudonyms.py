@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data and credentials in texts.
 
-A value is recognised by its pattern and checked (Luhn digit, number ranges,
+A value is recognised by its pattern and checked (check digits, number ranges,
 calendar).  It is then read as one number below the count of all values of its
 format, moved by a keyed permutation of those numbers, and written back in the
 same format and length.  The permutation is a Feistel network, so under one key
@@ -98,6 +98,28 @@ def phone_number(match: re.Match, key: bytes, back: bool) -> str:
     return match[0][:start] + _refill(match[0][start:], f"{area:03}{exchange + 200}{line:04}")
 
 
+def international_number(match: re.Match, key: bytes, back: bool) -> str:
+    """Move the digits after the country code."""
+    digits = re.sub(r"\D", "", match["number"])
+    moved = permute(int(digits), 10 ** len(digits), key, back)
+    start = match.start("number") - match.start()
+    return match[0][:start] + _refill(match["number"], f"{moved:0{len(digits)}}")
+
+
+def bank_check_digits(country: str, account: str) -> str:
+    """The two digits that complete an IBAN."""
+    number = "".join(str(int(c, 36)) for c in f"{account}{country}00")
+    return f"{98 - int(number) % 97:02}"
+
+
+def bank_account(match: re.Match, key: bytes, back: bool) -> str | None:
+    country, check, account = match[0][:2], match[0][2:4], match[0][4:]
+    if bank_check_digits(country, account.replace(" ", "")) != check:
+        return None
+    account = _moved_characters(account, key, back)
+    return country + bank_check_digits(country, account.replace(" ", "")) + account
+
+
 def social_security_number(match: re.Match, key: bytes, back: bool) -> str | None:
     area, group, serial = map(int, match[0].split("-"))
     areas = [n for n in range(1, 900) if n != 666]
@@ -119,34 +141,62 @@ def network_address(match: re.Match, key: bytes, back: bool) -> str | None:
 
 
 def calendar_date(match: re.Match, key: bytes, back: bool) -> str | None:
-    year_first = match["year"] is not None
-    names = ("year", "month", "day") if year_first else ("year2", "month2", "day2")
-    try:
-        day = date(*(int(match[name]) for name in names))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    moved = permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, back)
-    day = FIRST_DAY + timedelta(days=moved)
-    return _refill(match[0], day.strftime("%Y%m%d" if year_first else "%d%m%Y"))
+    """Move a date; one that can only be read with its month first stays such a date."""
+    if match["year"] is not None:
+        readings = {"%Y%m%d": ("year", "month", "day")}
+    else:
+        readings = {"%d%m%Y": ("year2", "month2", "day2"), "%m%d%Y": ("year2", "day2", "month2")}
+    for written, names in readings.items():
+        try:
+            day = date(*(int(match[name]) for name in names))
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        while True:
+            moved = permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, back)
+            day = FIRST_DAY + timedelta(days=moved)
+            if written != "%m%d%Y" or day.day > 12:
+                return _refill(match[0], day.strftime(written))
+    return None
+
+
+def _moved_characters(text: str, key: bytes, back: bool) -> str:
+    """Move the ASCII letters and digits of a text within their kinds."""
+    kinds = [next((k for k in ("09", "az", "AZ") if k[0] <= c <= k[1]), None) for c in text]
+    places = [i for i, kind in enumerate(kinds) if kind]
+    if not places:
+        return text
+    numbers = [ord(text[i]) - ord(kinds[i][0]) for i in places]
+    sizes = [10 if kinds[i] == "09" else 26 for i in places]
+    out = list(text)
+    for i, value in zip(places, _permute_fields(numbers, sizes, key, back)):
+        out[i] = chr(ord(kinds[i][0]) + value)
+    return "".join(out)
 
 
 def characters(match: re.Match, key: bytes, back: bool) -> str:
     """Move the ASCII letters and digits of the group ``secret`` within their kinds."""
-    text = match["secret"]
-    kinds = [next((k for k in ("09", "az", "AZ") if k[0] <= c <= k[1]), None) for c in text]
-    places = [i for i, kind in enumerate(kinds) if kind]
-    if places:
-        numbers = [ord(text[i]) - ord(kinds[i][0]) for i in places]
-        sizes = [10 if kinds[i] == "09" else 26 for i in places]
-        out = list(text)
-        for i, value in zip(places, _permute_fields(numbers, sizes, key, back)):
-            out[i] = chr(ord(kinds[i][0]) + value)
-        text = "".join(out)
     start, end = (at - match.start() for at in match.span("secret"))
-    return match[0][:start] + text + match[0][end:]
-
+    return match[0][:start] + _moved_characters(match["secret"], key, back) + match[0][end:]
+
+
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+COUNTRY_CODE = (
+    r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d"
+)
 
 Rule = tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], "str | None"]]
 
@@ -157,11 +207,15 @@ RULES: tuple[Rule, ...] = (
     ("credential", re.compile(r"\bAKIA(?P<secret>[A-Z0-9]{16})\b"), characters),
     ("credential", re.compile(r"\b(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?"
                               r"(?P<secret>[A-Za-z0-9_\-]{8,})"), characters),
+    ("iban", re.compile(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBAN})(?![A-Za-z0-9])", re.ASCII), bank_account),
     ("date", re.compile(r"(?<![\d.-])(?:(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)"
                         r"|(?P<day2>\d\d)[./](?P<month2>\d\d)[./](?P<year2>\d{4}))(?![\d-]|\.\d)",
                         re.ASCII), calendar_date),
     ("address", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", re.ASCII), network_address),
     ("ssn", re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", re.ASCII), social_security_number),
+    # The digits end before a card number in groups of four.
+    ("phone", re.compile(rf"(?<![\w+])\+(?:{COUNTRY_CODE})(?:[ .-]?\(0\))?(?P<number>(?:[ ./-]?(?:\((?!\d\)))?"
+                         r"(?!\d{4}([ -])\d{4}\2\d{4}\2\d{4})\d\)?){6,13})(?!\d)", re.ASCII), international_number),
     ("phone", re.compile(r"(?<![\d+])(?:\+?1[ .-]?)?\(?(?P<area>\d{3})\)?[ .-]?(?P<exchange>[2-9]\d\d)"
                          r"[ .-](?P<line>\d{4})(?![\d-])", re.ASCII), phone_number),
     ("card", re.compile(r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})"
@@ -172,21 +226,30 @@ DIGIT_RUN = re.compile(r"\d\d", re.ASCII)
 
 
 def pseudonymise_text(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
-    """The text with every recognised value replaced, and the number of values."""
-    replaced = 0
+    """The text with every recognised value replaced, and the number of values.
+
+    What a rule has replaced is hidden from the rules after it, so no value moves twice.
+    """
+    found: list[tuple[int, str]] = []
     numeric = DIGIT_RUN.search(text) is not None
+    left = text
     for kind, pattern, replace in RULES:
         if kind == "email" and "@" not in text or kind not in MARK and not numeric:
             continue
 
         def put(match: re.Match) -> str:
-            nonlocal replaced
             value = replace(match, key, back)
-            replaced += value is not None
-            return match[0] if value is None else value
-
-        text = pattern.sub(put, text)
-    return text, replaced
+            if value is None:
+                return match[0]
+            found.append((match.start(), value))
+            return "\0" * len(value)
+
+        left = pattern.sub(put, left)
+    parts, at = [], 0
+    for start, value in sorted(found):
+        parts += [text[at:start], value]
+        at = start + len(value)
+    return "".join([*parts, text[at:]]), len(found)
 
 
 def pseudonym_key(spark) -> bytes:
