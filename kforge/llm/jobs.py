@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kforge.llm.bpe import round_trip_digests
+from kforge.llm.centroid_search import cluster_vectors
 from kforge.llm.fingerprints import fingerprint_documents
 from kforge.llm.licenses import scan_licenses
 from kforge.llm.near_duplicates import near_duplicate_classes
@@ -12,9 +13,11 @@ from kforge.llm.near_vectors import near_duplicate_vectors
 from kforge.llm.packing import packed_pieces
 from kforge.llm.pseudonyms import pseudonym_key, pseudonymise
 from kforge.llm.quality import score_quality
+from kforge.llm.repeated_passages import removal_digests
 from kforge.llm.token_files import file_round_trip
 from kforge.llm.tokens import BYTE_BPE, WORD_BPE, tokenizer_file
 from kforge.llm.toxicity import score_toxicity
+from kforge.llm.whitening import whiten_vectors
 from kforge.session import work_dir
 from kforge.sources.tables import tables
 
@@ -69,3 +72,18 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding among all others."""
     return near_duplicate_vectors(tables(spark, folder).embeddings)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding by exact integer k-means."""
+    return cluster_vectors(tables(spark, folder).embeddings)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened principal components of every embedding."""
+    return whiten_vectors(tables(spark, folder).embeddings)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand elsewhere too are removed."""
+    return removal_digests(tables(spark, folder).documents)
