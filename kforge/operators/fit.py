@@ -33,9 +33,11 @@ from pyspark.sql import types as T
 
 from kforge.functions.vectors import array_sums, gather_sums
 from kforge.operators.kernels import (
+    COST_SCHEMA,
     LABEL_SCHEMA,
     STATS_SCHEMA,
     RunModel,
+    final_costs,
     iteration_partials,
     label_points,
 )
@@ -71,12 +73,12 @@ def _merge_partials(rows) -> dict:
     return {run: [tuple(x) for x in items] for run, items in merged.items()}
 
 
-def first_k(points: DataFrame, runs: DataFrame, kmax: int) -> DataFrame:
+def first_k(points: DataFrame, runs: DataFrame, kmax: int, with_ids: bool = False) -> DataFrame:
     """Seeds of every run: the first k points of its set, in point_id order, as clusters 0..k-1.
 
     ``row_number() <= kmax`` with a literal bound lets Spark cut each set to
     ``kmax`` rows inside every map task before the shuffle, so a hot set sends at
-    most ``kmax`` rows per partition to the final ranking.
+    most ``kmax`` rows per partition to the final ranking.  ``with_ids`` adds ``point_id``.
     """
     order = Window.partitionBy("set_id").orderBy("point_id")
     top = (
@@ -90,6 +92,7 @@ def first_k(points: DataFrame, runs: DataFrame, kmax: int) -> DataFrame:
         .select(
             "run_id",
             (F.col("_rn") - 1).cast("int").alias("cluster_id"),
+            *(["point_id"] if with_ids else []),
             F.col("features").alias("centroid"),
         )
     )
@@ -170,11 +173,24 @@ def model_of(states, final: bool = False) -> dict:
     for s in states:
         if s.active or final:
             model.setdefault(int(s.set_id), []).append(
-                RunModel(int(s.run_id), s.centroids, s.previous)
+                RunModel(int(s.run_id), s.centroids, s.previous, s.sizes)
             )
     return model
 
 
+def scan_sets(points: DataFrame, model: dict, kernel, ddl: str) -> DataFrame:
+    """``kernel(batches, model)`` over the points of the sets in ``model``, which is broadcast.
+
+    The caller keeps the model within its byte budget.
+    """
+    bc = points.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        yield from kernel(batches, bc.value)
+
+    return points.filter(F.col("set_id").isin(sorted(model))).mapInArrow(run, ddl)
+
+
 def model_bytes(k: int, dims: int) -> int:
     return 2 * 8 * int(k) * max(int(dims), 1) + 64
 
@@ -192,7 +208,6 @@ class FitResult:
         self.points = points
         self.results = results
         self.extras = tuple(extras)
-        self._broadcasts: list = []
 
     def _states(self) -> DataFrame:
         schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("group", T.IntegerType())])
@@ -232,9 +247,11 @@ class FitResult:
         """One row per run: run_id, set_id, k, cap, iterations."""
         return self._states().select("run_id", "set_id", "k", "cap", F.col("t").alias("iterations"))
 
-    def labels(self) -> DataFrame:
+    def labels(self, chosen: DataFrame | None = None) -> DataFrame:
         """Every point of every run with its last label and distances to the final centroids.
 
+        ``chosen`` (run_id) limits the runs.
+
         Columns: run_id, point_id, cluster_id (last assignment), dist2 (to the final
         centroid of that label), nearest (closest final centroid), d1, d2 (smallest
         and second smallest distance to the final centroids), then the extra point
@@ -244,23 +261,45 @@ class FitResult:
         extra_ddl = "".join(
             f", {f.name} {f.dataType.simpleString()}" for f in self.points.schema.fields if f.name in extras
         )
-        out = None
-        for g in self._groups():
-            rows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.results}/group={g}").collect()
-            model = model_of([RunState.from_row(r.asDict()) for r in rows], final=True)
-            bc = self.spark.sparkContext.broadcast(model)
-            self._broadcasts.append(bc)
+        return self.scan(
+            lambda batches, model: label_points(batches, model, extras), _ddl(LABEL_SCHEMA) + extra_ddl, chosen=chosen
+        )
 
-            def kernel(batches, bc=bc):
-                yield from label_points(batches, bc.value, extras)
+    def costs(self) -> DataFrame:
+        """Per run and cluster with points: run_id, cluster_id, size, inertia (to the final centroid).
 
-            part = self.points.filter(F.col("set_id").isin(sorted(model))).mapInArrow(
-                kernel, _ddl(LABEL_SCHEMA) + extra_ddl
-            )
-            out = part if out is None else out.unionByName(part)
-        if out is None:
-            return self.spark.createDataFrame([], _ddl(LABEL_SCHEMA) + extra_ddl)
-        return out
+        Each task sends at most one row per run and cluster.
+        """
+        return (
+            self.scan(final_costs, _ddl(COST_SCHEMA))
+            .groupBy("run_id", "cluster_id")
+            .agg(F.sum("size").alias("size"), F.sum("inertia").alias("inertia"))
+        )
+
+    def scan(
+        self, kernel, ddl: str, per_cluster: DataFrame | None = None, chosen: DataFrame | None = None
+    ) -> DataFrame:
+        """``kernel(batches, model)`` over all points with the final models of their runs.
+
+        ``per_cluster`` (run_id, cluster_id, ``value``) puts one number per cluster into each
+        :class:`RunModel`, NaN where it has no row.  ``chosen`` (run_id) limits the runs.
+        """
+        out = None
+        for g in self._groups():
+            states = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.results}/group={g}")
+            if chosen is not None:
+                states = states.join(chosen.select("run_id"), "run_id", "left_semi")
+            model = model_of([RunState.from_row(r.asDict()) for r in states.collect()], final=True)
+            if per_cluster is not None:
+                runs = {run.run_id: run for runs in model.values() for run in runs}
+                for run in runs.values():
+                    run.values = np.full(len(run.centroids), np.nan)
+                for r in per_cluster.join(states.select("run_id"), "run_id", "left_semi").collect():
+                    runs[r["run_id"]].values[r["cluster_id"]] = r["value"]
+            if model:
+                part = scan_sets(self.points, model, kernel, ddl)
+                out = part if out is None else out.unionByName(part)
+        return self.spark.createDataFrame([], ddl) if out is None else out
 
 
 def _ddl(schema) -> str:
@@ -320,11 +359,15 @@ class LloydEngine:
             key=lambda r: r["run_id"],
         )
 
-    def _groups(self, meta: list) -> list[list]:
+    def groups(self, runs: DataFrame, per_cluster: int = 1) -> list[list]:
+        """Rows of ``runs`` in groups whose models, of ``per_cluster`` * k centroids, fit ``max_model_bytes``."""
+        return self._groups(self._meta(runs), per_cluster)
+
+    def _groups(self, meta: list, per_cluster: int = 1) -> list[list]:
         """Runs in run_id order, cut into groups whose model fits ``max_model_bytes``."""
         groups, current, used = [], [], 0
         for r in meta:
-            size = model_bytes(r["k"], r["dims"])
+            size = model_bytes(r["k"] * per_cluster, r["dims"])
             if current and used + size > self.max_model_bytes:
                 groups.append(current)
                 current, used = [], 0
@@ -412,9 +455,13 @@ class LloydEngine:
         runs: DataFrame,
         state_dir: str | None = None,
         stop_after: int | None = None,
+        seeds: DataFrame | None = None,
     ) -> FitResult | None:
         """Fit every run of ``runs`` (run_id, set_id, k, max_iter, dims).
 
+        ``seeds`` (run_id, cluster_id, centroid) gives the first centroids of clusters 0..k-1;
+        without it a run starts from the first k points of its set.
+
         Runs are fitted group by group; the final states of a group are written
         under ``state_dir`` (or a fresh folder in the checkpoint folder) as soon
         as the group ends, so the driver holds one group at a time.  With
@@ -429,7 +476,6 @@ class LloydEngine:
         if not meta:
             return FitResult(self.spark, self.points, None, self.extras)
         groups = self._groups(meta)
-        seeds = None
         done = 0
         for g, group in enumerate(groups):
             result = f"{work}/results/group={g}"

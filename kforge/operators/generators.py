@@ -253,8 +253,8 @@ def scale_dataset(source: DataFrame, n: int, seed: int) -> DataFrame:
     ``source`` has point_id and features; its points are taken in point_id order.
     With c >= n source points, rows 0..n-1 are the first n points unchanged;
     otherwise row j copies point j mod c and adds normal noise with deviation
-    0.01 to every coordinate, the first copy included.  Each source row emits its
-    own copies (no join), and the noise of row j is keyed by j.
+    0.01 to every coordinate, the first copy included.  Rows 0..n-1 are generated and
+    joined to the source by position; the noise of row j is keyed by j.
 
     Returns point_id (= j), source_point_id, features.
     """
@@ -268,16 +268,10 @@ def scale_dataset(source: DataFrame, n: int, seed: int) -> DataFrame:
         return placed.filter(pos < F.lit(n)).select(
             pos.alias("point_id"), F.col("point_id").alias("source_point_id"), "features"
         )
-    copies = placed.select(
-        F.col("point_id").alias("source_point_id"),
-        "features",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.lit(n - 1) - pos) / F.lit(c)).cast("bigint"))).alias(
-            "_r"
-        ),
-        pos,
-    ).filter(pos < F.lit(n))
-    j = F.col("_pos__one") + F.col("_r") * F.lit(c)
+    rows = _ids(placed.sparkSession, n).select("point_id", F.pmod("point_id", F.lit(c)).alias("_pos__one"))
+    taken = placed.select("_pos__one", F.col("point_id").alias("source_point_id"), "features")
+    copies = rows.join(small_side(taken, F.size("features") * F.lit(8) + F.lit(32)), "_pos__one")
     noisy = F.transform(
-        "features", lambda x, i: x + F.lit(0.01) * normal(seed, STREAM_RESIZE, j, i)
+        "features", lambda x, i: x + F.lit(0.01) * normal(seed, STREAM_RESIZE, F.col("point_id"), i)
     )
-    return copies.select(j.alias("point_id"), "source_point_id", noisy.alias("features"))
+    return copies.select("point_id", "source_point_id", noisy.alias("features"))

@@ -21,7 +21,9 @@ import pyarrow as pa
 class RunModel:
     run_id: int
     centroids: np.ndarray
-    previous: np.ndarray | None
+    previous: np.ndarray | None = None
+    sizes: np.ndarray | None = None
+    values: np.ndarray | None = None
 
 
 def squared_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -198,3 +200,50 @@ def label_points(batches, model: dict, extras: tuple[str, ...] = ()):
                     ],
                     schema=schema,
                 )
+
+
+COST_SCHEMA = pa.schema(
+    [("run_id", pa.int64()), ("cluster_id", pa.int32()), ("size", pa.int64()), ("inertia", pa.float64())]
+)
+
+
+def last_labels(x: np.ndarray, run: RunModel) -> tuple[np.ndarray, np.ndarray]:
+    """Label of each row in the run's last assignment, and distances to its current centroids."""
+    near, d = nearest(x, run.centroids)
+    return (near if run.previous is None else nearest(x, run.previous)[0]), d
+
+
+def per_cluster_sums(batches, model: dict, measure, schema: pa.Schema):
+    """Count and sum of ``measure(run, labels, distances)`` per run and cluster: one row each per task.
+
+    ``measure`` returns a number for each point, or None to leave the run out.
+    """
+    totals: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for _, _, x, runs in batch_matrices(batch, model):
+            for run in runs:
+                labels, d = last_labels(x, run)
+                measured = measure(run, labels, d)
+                if measured is None:
+                    continue
+                k = len(run.centroids)
+                added = np.bincount(labels, minlength=k), np.bincount(labels, weights=measured, minlength=k)
+                sums = totals.setdefault(run.run_id, [np.zeros(k, dtype=np.int64), np.zeros(k)])
+                for total, part in zip(sums, added):
+                    total += part
+    rows = [
+        (run_id, int(c), int(counts[c]), float(sums[c]))
+        for run_id, (counts, sums) in totals.items()
+        for c in np.flatnonzero(counts)
+    ]
+    columns = zip(*rows) if rows else [[]] * 4
+    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def final_costs(batches, model: dict):
+    """Size of each cluster and its squared distances to the final centroid, summed per task."""
+
+    def own_distance(run: RunModel, labels: np.ndarray, d: np.ndarray) -> np.ndarray:
+        return d[np.arange(len(labels)), labels]
+
+    yield from per_cluster_sums(batches, model, own_distance, COST_SCHEMA)

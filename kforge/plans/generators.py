@@ -1,9 +1,9 @@
 """Generator jobs: synthetic twins of point sets, the standard test suite and the stress file.
 
-A *twin* of a point set is a generated table with the set's size (its clean
-point count), dimensions and declared K, seeded by its set id: it lets a
-clustering be compared on real and on generated data of the same shape.  The
-twin jobs pick the largest set that the shape can take.
+A *twin* of a point set is a generated table with the set's size (its delivered
+rows), dimensions and declared K, seeded by its set id: it lets a clustering be
+compared on real and on generated data of the same shape.  The twin jobs pick the
+largest set that the shape can take, and read no coordinates to do so.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from kforge.operators import generators as gen
 from kforge.plans.base import Workspace
-from kforge.sources import writers
+from kforge.session import work_dir
+from kforge.sources import point_files, writers
+from kforge.sources.tables import Tables
 
 # The standard suite of test inputs: name, n, d, k, shape (a set id for "resize" cases).
 TEST_SUITE = (
@@ -44,16 +46,19 @@ TEST_SUITE = (
     ("very_highdim", 10000, 20, 10, "normal"),
     ("tiny_dataset", 100, 2, 3, "uniform"),
 )
-SUITE_SEED = 2137
+SUITE_SEED = 1000
 
 # Stress input: n points of gen_gaussian_bulk, d = 20 dimensions in k = 20 groups.
 STRESS_N, STRESS_D, STRESS_K = 50_000_000, 20, 20
 
 
-def twin_parameters(ws: Workspace, needs_k: bool, min_k: int = 1, min_d: int = 1) -> tuple[int, int, int, int]:
-    """(set_id, n, d, k) of the largest set a shape can take: most clean points, then lowest id."""
-    sets = ws.point_sets.select("set_id", "dims", "k").join(ws.clean_counts.select("set_id", "n"), "set_id")
-    sets = sets.filter((F.col("n") >= 1) & (F.col("dims") >= min_d))
+def twin_parameters(
+    spark: SparkSession, folder: str, needs_k: bool, min_k: int = 1, min_d: int = 1
+) -> tuple[int, int, int, int]:
+    """(set_id, n, d, k) of the largest set a shape can take: most delivered rows, then lowest id."""
+    t = Tables(spark, folder)
+    rows = t.points.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
+    sets = t.point_sets.select("set_id", "dims", "k").join(rows, "set_id").filter(F.col("dims") >= min_d)
     if needs_k:
         sets = sets.filter(F.col("k").isNotNull() & (F.col("k") >= min_k))
     row = sets.orderBy(F.col("n").desc(), F.col("set_id")).first()
@@ -63,8 +68,7 @@ def twin_parameters(ws: Workspace, needs_k: bool, min_k: int = 1, min_d: int = 1
 
 
 def _twin(spark: SparkSession, folder: str, shape: str, needs_k: bool, min_k: int = 1, min_d: int = 1) -> DataFrame:
-    ws = Workspace(spark, folder)
-    set_id, n, d, k = twin_parameters(ws, needs_k, min_k, min_d)
+    set_id, n, d, k = twin_parameters(spark, folder, needs_k, min_k, min_d)
     return gen.SHAPES[shape](spark, n, d, k, set_id)
 
 
@@ -171,6 +175,25 @@ def generate_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     return generate_test_suite_job(spark, folder, ws.out_dir("generate_test_suite"))
 
 
+def written_groups(spark: SparkSession, file: str, k: int) -> DataFrame:
+    """Groups of the points in a written binary file of ``gen_gaussian_bulk``: cluster_id, rows, deviation.
+
+    ``deviation`` is the root mean square distance of a coordinate from its group's mean.
+    """
+    points, status, _ = point_files.read_binary_point_files(spark, file)
+    header = status.first()
+    block = header["n"] // k
+    group = F.least(F.expr(f"point_index div {block}"), F.lit(k - 1)) if block else F.lit(k - 1)
+    spreads = [F.var_pop(F.col("features")[j]) for j in range(header["d"])]
+    groups = points.groupBy(group.cast("int").alias("cluster_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sqrt(sum(spreads[1:], spreads[0]) / header["d"]).alias("deviation")
+    )
+    every = spark.range(k).select(F.col("id").cast("int").alias("cluster_id"))
+    return every.join(groups, "cluster_id", "left").select(
+        "cluster_id", F.coalesce("rows", F.lit(0)).alias("rows"), "deviation"
+    )
+
+
 def stress_binary_file_job(
     spark: SparkSession,
     out_dir: str,
@@ -181,17 +204,20 @@ def stress_binary_file_job(
 ) -> DataFrame:
     """Write the stress input (gen_gaussian_bulk, spread 0.1) as one binary file with header n d k.
 
-    Returns the rows drawn per group: n div k each, the last group also taking
-    the n mod k leftovers.
+    Returns the groups of the points that the written file holds.
     """
     points = gen.gen_gaussian_bulk(spark, n, d, k, seed).select(
         F.lit(0).cast("bigint").alias("file_id"), "point_id", "features"
     )
     header = spark.createDataFrame([(0, n, d, k)], "file_id bigint, n bigint, d int, k int")
-    writers.write_binary_files(points, header, out_dir, "file_id", "point_id").collect()
-    m = n // k
-    rows = [(c, m + (n - m * k if c == k - 1 else 0)) for c in range(k)]
-    return spark.createDataFrame(rows, "cluster_id int, rows bigint")
+    writers.write_binary_files(points, header, out_dir, "file_id", "point_id")
+    return written_groups(spark, f"{out_dir}/file_id=0", k)
+
+
+def stress_binary_file_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """The stress input with one generated point per delivered row, and the groups found in its file."""
+    n = Tables(spark, folder).points.count()
+    return stress_binary_file_job(spark, work_dir(spark, "stress_binary_file"), n=n)
 
 
 def stress_binary_file_for_set(spark: SparkSession, folder: str, out_dir: str, set_id: int) -> DataFrame:
@@ -199,5 +225,5 @@ def stress_binary_file_for_set(spark: SparkSession, folder: str, out_dir: str, s
     ws = Workspace(spark, folder)
     row = ws.point_sets.filter(F.col("set_id") == F.lit(set_id)).select("dims", "k").first()
     if row is None or row["k"] is None:
-        return spark.createDataFrame([], "cluster_id int, rows bigint")
+        return spark.createDataFrame([], "cluster_id int, rows bigint, deviation double")
     return stress_binary_file_job(spark, out_dir, d=int(row["dims"]), k=int(row["k"]), seed=set_id)

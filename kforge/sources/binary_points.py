@@ -2,13 +2,11 @@
 
 Files arrive as chunks ``(file_id, chunk_no, byte_offset, payload)`` of up to
 64 KiB, in no order and possibly repeated.  The header is decoded from chunk 0
-with SQL byte arithmetic.  A point may straddle two chunks, so every chunk is
-paired with the first ``8*D`` bytes of the next one: each chunk row is emitted
-once as itself and once as the tail of its predecessor, and one aggregation
-keyed by ``(file_id, chunk_no)`` brings the pair together (repeated chunks are
-identical and fold away).  An Arrow kernel then decodes the points that start
-in each chunk with ``numpy.frombuffer``; nothing larger than a chunk and its
-neighbour's head is ever in one row.
+with SQL byte arithmetic.  An Arrow kernel decodes the points that lie whole in a
+chunk with ``numpy.frombuffer``.  A point cut by chunk borders leaves a piece in
+each chunk it touches, at most two per chunk; the pieces are grouped by
+``(file_id, point_index)``, joined in order and decoded by the same kernel.  So a
+point may be of any width, and nothing larger than a chunk or a point is in one row.
 """
 
 from __future__ import annotations
@@ -93,6 +91,39 @@ def binary_headers(chunks: DataFrame) -> DataFrame:
     )
 
 
+def cut_points(rows: DataFrame) -> DataFrame:
+    """Points that no chunk holds whole, each joined from its pieces as a chunk of its own.
+
+    ``rows`` and the result have file_id, byte_offset, payload, n, d.
+    """
+    stride = F.col("d").cast("bigint") * 8
+    values = F.lit(HEADER_BYTES).cast("bigint")
+    start = F.greatest("byte_offset", values)
+    end = F.least(F.col("byte_offset") + F.octet_length("payload"), values + F.col("n") * stride)
+    laid = rows.select("*", stride.alias("_stride"), start.alias("_start"), end.alias("_end")).filter("_start < _end")
+    touched = F.array_distinct(
+        F.array(F.expr(f"(_start - {HEADER_BYTES}) div _stride"), F.expr(f"(_end - 1 - {HEADER_BYTES}) div _stride"))
+    )
+    place = values + F.col("_point") * F.col("_stride")
+    pieces = laid.select("*", F.explode(touched).alias("_point")).select(
+        "file_id", "n", "d", "byte_offset", "payload", "_stride", place.alias("_place"),
+        F.greatest("_start", place).alias("_from"), F.least("_end", place + F.col("_stride")).alias("_to"),
+    )
+    pieces = pieces.filter("_to - _from < _stride").select(
+        "file_id", "n", "d", "_place",
+        F.struct(
+            F.col("_from").alias("at"),
+            F.expr("substring(payload, int(_from - byte_offset + 1), int(_to - _from))").alias("bytes"),
+        ).alias("_piece"),
+    )
+    joined = F.aggregate(
+        F.array_sort(F.collect_list("_piece")), F.lit(b""), lambda bytes_, piece: F.concat(bytes_, piece["bytes"])
+    )
+    return pieces.groupBy("file_id", "n", "d", F.col("_place").alias("byte_offset")).agg(joined.alias("payload")).select(
+        "file_id", "byte_offset", "payload", "n", "d"
+    )
+
+
 DECODED_DDL = "file_id bigint, point_index bigint, features array<double>"
 
 
@@ -103,17 +134,14 @@ def _decode(batches):
         offsets = cols["byte_offset"].to_numpy(zero_copy_only=False)
         ns = cols["n"].to_numpy(zero_copy_only=False)
         ds = cols["d"].to_numpy(zero_copy_only=False)
-        own = cols["payload"].to_pylist()
-        nxt = cols["next_head"].to_pylist()
+        payloads = cols["payload"].to_pylist()
         out_f, out_i, out_offs, out_vals = [], [], [0], []
         for r in range(batch.num_rows):
             g0, n, d = int(offsets[r]), int(ns[r]), int(ds[r])
-            body = own[r] or b""
-            buf = body + (nxt[r] or b"")
+            buf = payloads[r] or b""
             stride = 8 * d
             first = max(0, -(-(g0 - HEADER_BYTES) // stride))
-            end_byte = g0 + len(body)
-            last = min(n, (end_byte - HEADER_BYTES - 1) // stride + 1) if end_byte > HEADER_BYTES else 0
+            last = min(n, (g0 + len(buf) - HEADER_BYTES) // stride)
             if last <= first:
                 continue
             start = HEADER_BYTES + stride * first - g0
@@ -151,36 +179,6 @@ def read_points_binary(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
     ship_package(chunks.sparkSession)
     status = binary_headers(chunks)
     ok = status.filter(F.col("status") == "ok").select("file_id", "n", "d")
-    rows = chunks.join(ok, "file_id")
-    own = rows.select(
-        "file_id",
-        "chunk_no",
-        F.lit(0).alias("_kind"),
-        "byte_offset",
-        "payload",
-        "n",
-        "d",
-    )
-    head = rows.filter(F.col("chunk_no") > 0).select(
-        "file_id",
-        (F.col("chunk_no") - 1).alias("chunk_no"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("bigint").alias("byte_offset"),
-        F.expr("substring(payload, 1, d * 8)").alias("payload"),
-        "n",
-        "d",
-    )
-    paired = (
-        own.unionByName(head)
-        .groupBy("file_id", "chunk_no")
-        .agg(
-            F.max("byte_offset").alias("byte_offset"),
-            F.first(F.when(F.col("_kind") == 0, F.col("payload")), ignorenulls=True).alias("payload"),
-            F.first(F.when(F.col("_kind") == 1, F.col("payload")), ignorenulls=True).alias("next_head"),
-            F.first("n").alias("n"),
-            F.first("d").alias("d"),
-        )
-        .filter(F.col("payload").isNotNull())
-    )
-    points = paired.mapInArrow(_decode, DECODED_DDL)
+    rows = distinct_chunks(chunks).join(ok, "file_id").select("file_id", "byte_offset", "payload", "n", "d")
+    points = rows.unionByName(cut_points(rows)).mapInArrow(_decode, DECODED_DDL)
     return points, status.select("file_id", "n", "d", "k", "status", "extra")

@@ -1,39 +1,73 @@
-"""Small file-system helpers over pyarrow's file systems (local paths, file: URIs and remote URIs)."""
+"""Small file-system helpers that resolve paths as Spark does.
 
-from __future__ import annotations
+The functions for the driver use Hadoop's file systems, so a path without a scheme lies on
+the cluster's default file system and every scheme that Spark reads works.  Tasks run in
+Python without Hadoop: they get a full URI from :func:`full_uri` and open it with
+:func:`task_filesystem`.
+"""
 
-import os
+from __future__ import annotations
 
 from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
+
+
+def _hadoop(path: str):
+    """(file system, path on it) of Hadoop."""
+    sc = SparkSession.builder.getOrCreate().sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()), place
 
 
-def filesystem(path: str):
-    """(file system, path within it) for a local path, a ``file:`` URI or another URI."""
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), os.path.abspath(path)
+def full_uri(path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark finds it on."""
+    fs, place = _hadoop(path)
+    return fs.makeQualified(place).toString()
 
 
 def exists(path: str) -> bool:
-    fs, p = filesystem(path)
-    return fs.get_file_info(p).type != pafs.FileType.NotFound
+    fs, place = _hadoop(path)
+    return fs.exists(place)
+
+
+def is_file(path: str) -> bool:
+    fs, place = _hadoop(path)
+    return fs.exists(place) and fs.getFileStatus(place).isFile()
 
 
 def list_names(folder: str) -> list[str]:
-    fs, p = filesystem(folder)
-    infos = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
-    return sorted(i.base_name for i in infos)
+    fs, place = _hadoop(folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
+
+
+def make_dir(path: str) -> None:
+    fs, place = _hadoop(path)
+    fs.mkdirs(place)
+
+
+def write_bytes(path: str, data: bytes) -> None:
+    fs, place = _hadoop(path)
+    out = fs.create(place, True)
+    out.write(bytearray(data))
+    out.close()
+
+
+def read_bytes(path: str) -> bytes:
+    fs, place = _hadoop(path)
+    source = fs.open(place)
+    try:
+        return bytes(source.readAllBytes())
+    finally:
+        source.close()
 
 
 def touch(path: str) -> None:
-    fs, p = filesystem(path)
-    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(p) as out:
-        out.write(b"")
+    write_bytes(path, b"")
 
 
-def make_dir(path: str) -> None:
-    fs, p = filesystem(path)
-    fs.create_dir(p, recursive=True)
+def task_filesystem(uri: str):
+    """(pyarrow file system, path on it) of a URI from :func:`full_uri`, for use inside tasks."""
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    scheme, _, rest = uri.partition("://")
+    return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")

@@ -76,10 +76,10 @@ def lloyd(x: np.ndarray, k: int, cap: int = 100):
     return cents, labels, history, inertia
 
 
-def lloyd_fast(x: np.ndarray, k: int, cap: int = 100):
+def lloyd_fast(x: np.ndarray, k: int, cap: int = 100, seeds: np.ndarray | None = None):
     """Same rules as :func:`lloyd`, vectorised over points (distances still summed per dimension)."""
     n, d = x.shape
-    cents = x[:k].astype(np.float64).copy()
+    cents = (x[:k] if seeds is None else seeds).astype(np.float64).copy()
     labels = np.zeros(n, dtype=np.int64)
     history, inertia = [], []
     for _ in range(cap):

@@ -250,3 +250,36 @@ def test_binary_point_files_on_storage_round_trip(spark, scratch):
         expect = [f for _, p, f in sorted(r for r in rows if r[0] == int(set_id))]
         got = [list(r.features) for r in points.filter(f"file_id = {fid}").orderBy("point_index").collect()]
         assert got == expect
+
+
+def test_binary_points_wider_than_chunks(spark):
+    """A point of 20,000 values covers three chunks; the last chunk repeats and stray bytes follow."""
+    rng = np.random.default_rng(19)
+    x = rng.normal(size=(4, 20_000))
+    narrow = rng.normal(size=(9_000, 3))
+    rows = []
+    for fid, values in ((1, x), (2, narrow)):
+        data = struct.pack("<iii", *values.shape, 2) + values.astype("<f8").tobytes() + b"stray"
+        rows += _chunk_rows(fid, data, dup=1)
+    schema = "file_id bigint, chunk_no int, byte_offset bigint, payload binary"
+    points, status = binary_points.read_points_binary(spark.createDataFrame(rows[::-1], schema))
+    assert {(r.file_id, r.status, r.extra) for r in status.collect()} == {(1, "ok", 5), (2, "ok", 5)}
+    for fid, values in ((1, x), (2, narrow)):
+        got = points.filter(f"file_id = {fid}").orderBy("point_index").collect()
+        assert [r.point_index for r in got] == list(range(len(values)))
+        assert np.array([r.features for r in got]).tobytes() == values.tobytes()
+
+
+def test_parts_of_a_large_file_are_cut_by_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "PART_BYTES", 4096)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        points = spark.range(2000).selectExpr("7L AS set_id", "id AS point_id", "array(double(id), 0.5D) AS features")
+        header = spark.createDataFrame([(7, 2000, 2, 1)], "set_id bigint, n bigint, d int, k int")
+        row = writers.write_binary_files(points, header, scratch, "set_id", "point_id").first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    parts = [open(p, "rb").read() for p in writers.file_parts(f"{scratch}/set_id=7")]
+    whole = struct.pack("<iii", 2000, 2, 1) + b"".join(struct.pack("<dd", i, 0.5) for i in range(2000))
+    assert b"".join(parts) == whole and row.sha256 == hashlib.sha256(whole).hexdigest()
+    assert len(parts) > 5 and max(map(len, parts)) < 4096 + 50 * 16

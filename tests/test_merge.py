@@ -87,7 +87,7 @@ def test_points_laid_out_by_set_keep_every_row_in_key_order(spark, data_dir):
         assert hi < lo
 
 
-def test_previous_complete_version_skips_unfinished_ones(scratch):
+def test_previous_complete_version_skips_unfinished_ones(spark, scratch):
     from kforge.streaming.deliveries import Versions
 
     versions = Versions(f"{scratch}/state")
