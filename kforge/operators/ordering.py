@@ -98,3 +98,55 @@ def running_offsets(
         *[F.col(f"`{c}`") for c in df.columns],
         *[(F.col(f"_off_{w}") + F.col(f"_local_{w}")).alias(f"_pos_{w}") for w in weight_cols],
     )
+
+
+def _local_last(group_cols: list[str], value_col: str):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        carried_key = carried = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            keys = [batch.column(g).to_numpy(zero_copy_only=False) for g in group_cols]
+            values = batch.column(value_col)
+            known = values.is_valid().to_numpy(zero_copy_only=False)
+            start = np.ones(n, dtype=bool)
+            start[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+            # The latest known value, or the start of the group if there is none yet.
+            last = np.maximum.accumulate(np.where(known | start, np.arange(n), 0))
+            found = values.take(pa.array(last))
+            if carried_key == [k[0] for k in keys]:
+                before = ~known[last] & (np.cumsum(start) == 1)
+                found = pa.array(np.where(before, carried, None), values.type).fill_null(found) if carried is not None else found
+            carried_key, carried = [k[-1] for k in keys], found[-1].as_py()
+            columns = [*batch.columns, pa.array(np.full(n, pid, dtype=np.int32)), found]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_pid", "_local"])
+
+    return run
+
+
+def carried_forward(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``_last_<value>``: the last non-null ``value`` of its group up to and including each row, in order.
+
+    Group columns and the value must be integers.  As in :func:`running_offsets`, a group is spread over
+    range partitions; each passes on one value per group.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = group_cols + order_cols
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    out_ddl = ", ".join(
+        [f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields] + ["_pid int", "_local bigint"]
+    )
+    local = reliable(ranged.mapInArrow(_local_last(group_cols, value_col), out_ddl), spark)
+    # The greatest position in a partition's slice of a group is its last row.
+    ends = local.groupBy("_pid", *group_cols).agg(F.max_by("_local", F.struct(*order_cols)).alias("_end"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    passed = ends.select("_pid", *group_cols, F.last("_end", ignorenulls=True).over(before).alias("_passed"))
+    return local.join(passed, ["_pid", *group_cols]).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.coalesce("_local", "_passed").alias(f"_last_{value_col}")
+    )

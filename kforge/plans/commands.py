@@ -45,7 +45,7 @@ def chunks_of_contents(files: DataFrame) -> DataFrame:
 def judged_commands(commands: DataFrame, files: DataFrame) -> DataFrame:
     """Commands with the file they name and a ``refusal`` if they cannot be read at all.
 
-    Of files stored under one path the latest counts.  ``file_id`` is one per file and format.
+    Of files stored under one path the latest counts.  ``file_id`` is one per file and format that can be read.
     """
     latest = files.groupBy(F.col("path").alias("data_path")).agg(F.max("stored_id").alias("stored_id"))
     refusal = (
@@ -55,7 +55,7 @@ def judged_commands(commands: DataFrame, files: DataFrame) -> DataFrame:
     )
     file_id = F.col("stored_id") * 2 + (F.col("data_format") == "bin").cast("int")
     return commands.join(latest, "data_path", "left").select(
-        "command_id", "data_format", "stored_id", refusal.alias("refusal"), file_id.alias("file_id")
+        "command_id", "data_format", "stored_id", refusal.alias("refusal"), F.when(refusal.isNull(), file_id).alias("file_id")
     )
 
 
