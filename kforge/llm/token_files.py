@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process, whose known runs serve all its tasks."""
+    return WordEncoder(definition)
+
+
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``token_bytes`` (packed ids and ``end_id``) of each row; null texts are empty."""
     spark = docs.sparkSession
@@ -73,7 +80,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
@@ -88,7 +95,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
 
 
 def write_token_files(tokens: DataFrame, folder: str) -> None:
-    """Write rows of ``doc_id`` and ``token_bytes`` in ascending order of ``doc_id`` (nulls first)."""
+    """Write rows of ``doc_id`` and ``token_bytes``, which come range-partitioned and sorted by ``doc_id``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, held = TaskContext.get().partitionId(), 0, 0
@@ -127,8 +134,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
             yield segment()
 
     key = tokens.schema["doc_id"].dataType.simpleString()
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "token_bytes")
-    ordered.mapInArrow(
+    tokens.mapInArrow(
         pack, f"part int, segment int, doc_ids array<{key}>, lengths array<bigint>, data binary"
     ).write.parquet(folder)
 
@@ -175,8 +181,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_round_trip(docs: DataFrame, tokenizer_path: str, folder: str) -> DataFrame:
-    """Write the tokenised documents to ``folder`` and return each one's place and checksum as read."""
-    write_token_files(tokenised(docs, tokenizer_path), folder)
+    """Write the tokenised documents to ``folder`` and return each one's place and checksum as read.
+
+    Documents stand in ascending order of ``doc_id``, nulls first.  They are put in order before
+    they are tokenised: finding the borders of the partitions then reads ids alone.
+    """
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    write_token_files(tokenised(ordered, tokenizer_path), folder)
     return read_token_files(docs.sparkSession, folder).select(
         "doc_id",
         "start",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from kforge.llm.near_duplicates import agreeing_in_other_classes, joining_pairs,
 from kforge.llm.near_vectors import near_duplicate_vectors
 from kforge.llm.packing import packed_pieces
 from kforge.llm.quality import score_quality
-from kforge.llm.tokens import BYTE_BPE, tokenizer_file
+from kforge.llm.token_files import file_round_trip
+from kforge.llm.tokens import BYTE_BPE, WORD_BPE, load_tokenizer, tokenizer_file
 from kforge.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id bigint, text string, score string"
@@ -182,3 +184,21 @@ def test_classes_join_by_a_pair_that_looks_less_alike_than_a_failing_one():
     agreeing[0, 1:] = agreeing[1:, 0] = 29, 20
     classes = np.array([4, 5, 5])
     assert joining_pairs(agreeing, classes, [(text, once), (failing, once), (alike, once)]) == [(0, 2)]
+
+
+def test_token_files_read_back_as_the_library_encodes(spark, scratch):
+    rng = random.Random(12)
+    words = [f"word{i}" for i in range(400)] + ["ä-b", "x\u3000y", "(1,5)"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(60))) for _ in range(998)] + [None, ""]
+    rows = [(7 * i - 900, t) for i, t in enumerate(texts)] + [(7, "same id"), (7, "same id")]
+    rng.shuffle(rows)
+    path = tokenizer_file(WORD_BPE)
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = file_round_trip(table, path, f"{scratch}/tokens").orderBy("start").collect()
+    library, start = load_tokenizer(open(path, encoding="utf-8").read()), 0
+    assert len(found) == len(rows)
+    for row, (doc_id, text) in zip(found, sorted(rows, key=lambda r: (r[0], r[1] or ""))):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        packed = np.array(ids, dtype="<u4").tobytes()
+        assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(packed))
+        start += len(ids)
