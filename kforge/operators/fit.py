@@ -346,6 +346,7 @@ class LloydEngine:
         self.max_model_bytes = int(max_model_bytes or conf or DEFAULT_MAX_MODEL_BYTES)
         self.max_partial_rows = int(spark.conf.get("kforge.fit.maxDriverPartialRows", str(DEFAULT_MAX_PARTIAL_ROWS)))
         self.num_partitions = self.points.rdd.getNumPartitions()
+        self._cached = [self.points] if cache_points else []
 
     def _meta(self, runs: DataFrame) -> list:
         return sorted(
@@ -359,6 +360,12 @@ class LloydEngine:
             key=lambda r: r["run_id"],
         )
 
+    def release(self) -> None:
+        """Drop the tables that the engine caches; results stay readable from the checkpoint folder."""
+        for table in self._cached:
+            table.unpersist()
+        self._cached = []
+
     def groups(self, runs: DataFrame, per_cluster: int = 1) -> list[list]:
         """Rows of ``runs`` in groups whose models, of ``per_cluster`` * k centroids, fit ``max_model_bytes``."""
         return self._groups(self._meta(runs), per_cluster)
@@ -487,6 +494,7 @@ class LloydEngine:
                 if seeds is None:
                     kmax = max(r["k"] for r in meta)
                     seeds = reliable(first_k(self.points, runs, kmax), self.spark)
+                    self._cached.append(seeds)
                 states = self._seed_states(seeds, group)
                 if state_dir is not None:
                     self._save_state(steps, states)
