@@ -181,10 +181,23 @@ def test_resume_matches_uninterrupted_fit(spark, data_dir, scratch):
 def test_margins_are_consistent(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     margins = fj.assignment_margins(spark, folder).toPandas()
-    assert (margins.margin >= 0).all()
-    runs = fj.kmeans_fit(spark, folder).toPandas()
-    capped = set(runs[runs.iterations >= 1].run_id)
-    assert set(margins[~margins.label_is_nearest].run_id) <= capped
+    by_set, _ = _clean_by_set(folder)
+    runs = pd.read_parquet(f"{folder}/fit_runs.parquet").set_index("run_id")
+    history = fj.iteration_history(spark, folder).toPandas()
+    assert len(margins)
+    for run_id, mine in margins.groupby("run_id"):
+        points, run = by_set[runs.set_id[run_id]], runs.loc[run_id]
+        x = np.array(points.features.tolist())
+        centroids, labels, _, _ = brute.lloyd_fast(x, int(run.k), 100 if pd.isna(run.max_iter) else int(run.max_iter))
+        apart = ((x[:, None] - centroids) ** 2).sum(axis=2)
+        nearest, second = np.sort(apart, axis=1)[:, :2].T
+        mine = mine.sort_values("point_id")
+        assert mine.point_id.tolist() == points.point_id.tolist()
+        assert np.allclose(mine.margin, second - nearest, rtol=1e-6, atol=1e-6)
+        assert mine.label_is_nearest.tolist() == (apart.argmin(axis=1) == labels).tolist()
+        # Only a fit stopped by its cap can leave a label that is not the nearest centroid's.
+        last = history[history.run_id == run_id].sort_values("iteration").changes.iloc[-1]
+        assert mine.label_is_nearest.all() or last > 0
 
 
 def test_k_above_point_count_is_refused(spark):
