@@ -1,152 +1,190 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary text.
 
 A text is scored by how much likelier its words are under the toxic model, per
-word.  Both models share what is known about words in general: counts over the
-whole corpus give the vocabulary and the backoff distribution, so an expression
-that a class has rarely or never shown is judged by the same counts in both.
-
-The class models are bigram models with absolute discounting.  They are learnt
-from equally many labelled documents of each class, at most
-``SAMPLE_PER_CLASS``, which bounds their size; the corpus counts cover every
-document.  Only expressions that one class uses ``TELLING_RATIO`` times as much as
-the other, and not rarely, get probabilities of their own.  For all others the
-counts of both classes are pooled, so a language or topic that one sample happens to hold
-more of is no evidence.  Each model keeps a share ``OTHER_SHARE`` of the other,
-so no single expression decides.  Some of the labelled documents are kept out of the
-models and set the scale of the score.
+word.  A word is predicted step by step: by its first letters, by longer
+beginnings, by the whole word, and by the word together with the one before it.
+At each step a model discounts its own count and fills the rest from the step
+before, in proportion to a count over the whole corpus that both models share.
+So a word that the labelled documents hardly show is judged by its beginning, as
+inflected and compound words need.
+
+The discount is ``DISCOUNT`` times the square root of a count, the size of chance
+differences, so evidence grows with support.  Likelihoods within a factor
+``SAME_USE`` of each other count as equal, so a language or topic that one class
+holds more of is no evidence.
+
+The class models are learnt from equally many labelled documents of each class, at most
+``SAMPLE_PER_CLASS``, which bounds their size; the shared counts cover every word of every
+document.  A share ``SCALE_SHARE`` of the labelled documents is kept out of the
+models and sets the scale of the score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from itertools import repeat
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kforge.llm.components import stored
 from kforge.llm.labels import document_labels, fold
 from kforge.session import ship_package
 
 FOLDS = 3
 HELD_OUT_FOLD = 1
 THRESHOLD = 0.7
-VOCABULARY = 50_000
 SAMPLE_PER_CLASS = 4_000
-DISCOUNT = 0.75
-LEAST_USES = 5
-LEAST_SHARE = 0.02
-TELLING_RATIO = 3
-OTHER_SHARE = 0.02
+SCALE_SHARE = 0.25
+DISCOUNT = 2.0
+SAME_USE = 5.0
+LEAST_CHANCE = 0.01
+SHORTEST, LONGEST = 3, 20
 COUNTED_WORDS = 200_000
 
 WORD = re.compile(r"\w+")
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and its number of uses ``n`` over all texts, summed per task before the shuffle."""
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
 
-        def rows() -> pa.RecordBatch:
-            columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+def steps(word: str) -> list[str]:
+    """Beginnings of a word from short to long, then the whole word, marked by a blank."""
+    return [*(word[:i] for i in range(SHORTEST, min(len(word), LONGEST + 1))), word + " "]
 
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(WORD.findall((text.as_py() or "").lower()))
-                if len(counts) > COUNTED_WORDS:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    parts = docs.select("text").mapInArrow(count, "word string, n bigint")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def word_ids(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
-    """Vocabulary numbers of a text's words after a 0 for its start; unknown words are 1."""
-    found = WORD.findall((text or "").lower())
-    return np.array([0, *map(vocabulary.get, found, repeat(1))], dtype=np.int64)
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """Log-likelihood ratios of toxic to ordinary text, in the parts that a bigram needs."""
-
-    pairs: np.ndarray
-    pair_ratios: np.ndarray
-    history_ratios: np.ndarray
-    word_ratios: np.ndarray
-
-    def evidence(self, ids: np.ndarray) -> float:
-        """Mean log-likelihood ratio per word; 0 without words."""
-        if len(ids) < 2:
-            return 0.0
-        before, after = ids[:-1], ids[1:]
-        codes = before * len(self.word_ratios) + after
-        at = np.searchsorted(self.pairs, codes)
-        backoff = self.history_ratios[before] + self.word_ratios[after]
-        return float(np.where(self.pairs[at] == codes, self.pair_ratios[at], backoff).mean())
-
-
-def telling(counts: np.ndarray, documents: int) -> np.ndarray:
-    """Which expressions (columns) one class (row) uses often and much more than the other."""
-    fewer, more = counts.min(axis=0), counts.max(axis=0)
-    least = max(LEAST_USES, LEAST_SHARE * documents)
-    return (more >= least) & (more >= TELLING_RATIO * (fewer + 1))
-
-
-def fit_class_models(
-    uses: np.ndarray, pairs: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray,
-    documents: int,
-) -> ClassModels:
-    """Interpolated Kneser-Ney models of both classes.
-
-    ``uses`` are the corpus counts by word number, ``pairs`` the sorted codes of
-    telling bigrams and ``counts`` how many ordinary and toxic documents hold them
-    (one row each).  Over all bigrams, ``contexts`` counts those that end in each
-    word, and ``totals`` sums the counts of those that start with it.
+
+def sum_counts(keys_of_rows: Iterator[tuple[Iterable[str], int]]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``expression``, ``ordinary`` and ``toxic``: how many texts of each label hold it.
+
+    Counts are handed on whenever many are held, so memory stays bounded.
     """
-    size = len(uses)
-    shared = (uses + 1) / (uses + 1).sum()
-    telling_words = telling(contexts, documents)
-    pairs = np.append(pairs, size * size)
-    before, after = np.minimum(pairs // size, size - 1), pairs % size
-    models = []
-    for own_contexts, history, n in zip(contexts, totals, counts):
-        uses_of_pair = np.append(n, 0)
-        contexts_used = np.where(telling_words, own_contexts, contexts.mean(axis=0))
-        discounted = np.maximum(contexts_used - DISCOUNT, 0) / max(contexts_used.sum(), 1)
-        by_word = discounted + (1 - discounted.sum()) * shared
-        kept = np.maximum(uses_of_pair - DISCOUNT, 0) / np.maximum(history[before], 1)
-        rest = 1 - np.bincount(before, kept, minlength=size)
-        models.append((kept + rest[before] * by_word[after], rest, by_word))
-    pair_ratios, history_ratios, word_ratios = (
-        np.log(toxic + OTHER_SHARE * ordinary) - np.log(ordinary + OTHER_SHARE * toxic)
-        for ordinary, toxic in zip(*models)
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+
+    def rows() -> pa.RecordBatch:
+        keys = list(counts[0] | counts[1])
+        columns = [pa.array(keys, pa.string()), *(pa.array([c[k] for k in keys], pa.int64()) for c in counts)]
+        return pa.RecordBatch.from_arrays(columns, ["expression", "ordinary", "toxic"])
+
+    for keys, label in keys_of_rows:
+        counts[label].update(keys)
+        if len(counts[label]) > COUNTED_WORDS:
+            yield rows()
+            for c in counts:
+                c.clear()
+    yield rows()
+
+
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and the number ``n`` of texts that hold it, over all texts, summed per task before the shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (text.as_py() for batch in batches for text in batch.column(0))
+        for rows in sum_counts((set(words_of(text)), 0) for text in texts):
+            yield rows.select(["expression", "ordinary"]).rename_columns(["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def class_counts(training: DataFrame) -> DataFrame:
+    """In how many ordinary and toxic texts each step of a word, and each pair of words, stands."""
+
+    def expressions(text: str | None) -> set[str]:
+        words = words_of(text)
+        pairs = {f"{word} {before} " for before, word in zip(words, words[1:])}
+        return pairs.union(*map(steps, set(words)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        yield from sum_counts((expressions(text), label) for text, label in rows)
+
+    counted = training.select("text", "label").mapInArrow(count, "expression string, ordinary bigint, toxic bigint")
+    return counted.groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def with_shared_counts(expressions: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``expressions`` with ``shared``: the corpus counts of all words that begin so (0 for pairs of words)."""
+    size = F.length("word")
+    ends = F.when(size > SHORTEST, F.sequence(F.lit(SHORTEST), F.least(size - 1, F.lit(LONGEST))))
+    begun = F.transform(F.coalesce(ends, F.array().cast("array<int>")), lambda i: F.col("word").substr(F.lit(1), i))
+    whole = F.array(F.concat("word", F.lit(" ")))
+    shared = (
+        corpus.select(F.explode(F.concat(begun, whole)).alias("expression"), "n")
+        .join(expressions.select("expression"), "expression")
+        .groupBy("expression")
+        .agg(F.sum("n").alias("shared"))
     )
-    return ClassModels(pairs, pair_ratios, history_ratios, word_ratios)
+    return expressions.join(shared, "expression", "left").fillna(0, ["shared"])
+
 
+def likelihood_ratios(rows: Iterable[tuple[str, float, float, float]]) -> dict[str, float]:
+    """Log-likelihood ratio of toxic to ordinary text for each expression that differs from its step before.
 
-def logistic_scale(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve from evidence to probability (Newton's method)."""
-    spread = float(evidence.std()) or 1.0
-    x = np.column_stack([evidence / spread, np.ones(len(evidence))])
+    ``rows`` hold an expression, its ordinary and toxic counts and its shared
+    count, scaled to the number of documents of a class.
+    """
+    counts = {expression: values for expression, *values in rows}
+    chances: dict[str, float] = {}
+    ratios: dict[str, float] = {}
+    for expression in sorted(counts, key=lambda e: (e.count(" "), len(e))):
+        word, _, before = expression.partition(" ")
+        earlier = steps(word) if before else steps(word)[:-1] if expression.endswith(" ") else steps(expression)[:-1]
+        known = next((e for e in reversed(earlier) if e in chances), None)
+        backoff = chances.get(known, 0.5)
+        ordinary, toxic, shared = counts[expression]
+        own = [max(n - DISCOUNT * sqrt(n), 0.0) for n in (ordinary, toxic)]
+        left = (1 - sum(own) / (ordinary + toxic)) * max(shared, ordinary + toxic)
+        chances[expression] = chance = (own[1] + left * backoff) / (sum(own) + left)
+        ratio = log((chance + LEAST_CHANCE) / (1 - chance + LEAST_CHANCE))
+        ratios[expression] = max(ratio - log(SAME_USE), 0.0) + min(ratio + log(SAME_USE), 0.0)
+    return ratios
+
+
+class Evidence(dict):
+    """Log-likelihood ratio of each word met so far, by its longest known step."""
+
+    def __init__(self, ratios: dict[str, float]):
+        super().__init__()
+        self.ratios = ratios
+        self.pairs = {}
+        for expression, ratio in ratios.items():
+            word, _, before = expression.partition(" ")
+            if before:
+                self.pairs[before[:-1], word] = ratio - self[word]
+
+    def __missing__(self, word: str) -> float:
+        found = next((self.ratios[e] for e in reversed(steps(word)) if e in self.ratios), 0.0)
+        self[word] = found
+        return found
+
+    def per_word(self, text: str | None) -> float:
+        """Mean log-likelihood ratio of a text's words; 0 without words."""
+        words = words_of(text)
+        if len(self) > COUNTED_WORDS:
+            self.clear()
+        total = sum(map(self.__getitem__, words)) + sum(map(self.pairs.get, zip(words, words[1:]), repeat(0.0)))
+        return total / max(len(words), 1)
+
+
+def logistic_scale(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Spread of ordinary evidence, and slope and intercept of a logistic curve over ``asinh(evidence / spread)``.
+
+    The inverse hyperbolic sine keeps a few texts with much evidence, or toxic ones without any,
+    from flattening the curve where the classes part.  The curve is fitted by Newton's method.
+    """
+    spread = max(float(np.sqrt((evidence[toxic == 0] ** 2).mean())), float(evidence.std()) / 10) or 1.0
+    x = np.column_stack([np.arcsinh(evidence / spread), np.ones(len(evidence))])
     weights = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         gradient = x.T @ (toxic - p) - 0.01 * weights
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
         weights += np.clip(np.linalg.solve(curve, gradient), -3, 3)
-    return weights[0] / spread, weights[1]
+    return spread, float(weights[0]), float(weights[1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,108 +192,55 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id``, ``held_out`` (its label took
     no part in training), ``score`` (0 to 1) and ``predicted`` (1 from
-    ``THRESHOLD`` on).  A text without words, null included, has no evidence and
+    ``THRESHOLD`` on).  The score is the chance that a text is toxic if both classes were
+    equally common.  A text without words, null included, has no evidence and
     gets the score of zero evidence.  Without labelled rows every score is 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    counted = count_words(docs).persist()
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    counted.unpersist()
-    words = [row.word for row in top]
-    known_uses = [row.n for row in top]
-    uses = np.array([0, total - sum(known_uses), *known_uses], dtype=float)
-    shared_words = spark.sparkContext.broadcast(words)
-
-    def numbered() -> dict[str, int]:
-        return {word: i for i, word in enumerate(shared_words.value, 2)}
-
     known = document_labels(labels, "toxic").where(fold("doc_id", FOLDS) != HELD_OUT_FOLD)
     order = F.xxhash64("doc_id")
     chosen = [
         known.where(F.col("label") == label)
-        .select("doc_id", "label", (F.pmod(order, F.lit(4)) == 0).alias("for_scale"))
+        .select("doc_id", "label", (F.pmod(order, F.lit(round(1 / SCALE_SHARE))) == 0).alias("for_scale"))
         .orderBy(order, "doc_id")
         .limit(SAMPLE_PER_CLASS)
         .collect()
         for label in (0, 1)
     ]
-    sizes = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
     used = min(map(len, chosen))
     key = docs.schema["doc_id"].dataType.simpleString()
     sample = spark.createDataFrame(
         chosen[0][:used] + chosen[1][:used], f"doc_id {key}, label int, for_scale boolean"
     )
     training = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    size = len(uses)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = numbered()
-        for batch in batches:
-            for label in (0, 1):
-                texts = batch.filter(pc.equal(batch.column(1), label)).column(0)
-                codes = [np.empty(0, dtype=np.int64)]
-                for text in texts:
-                    ids = word_ids(text.as_py(), vocabulary)
-                    codes.append(np.unique(ids[:-1] * size + ids[1:]))
-                pairs, n = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs), pa.array(n * (1 - label)), pa.array(n * label)],
-                    ["pair", "ordinary", "toxic"],
-                )
-
-    counted = stored(
-        training.where(~F.col("for_scale"))
-        .select("text", "label")
-        .mapInArrow(count_pairs, "pair bigint, ordinary bigint, toxic bigint")
-        .groupBy("pair")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
-        "pairs",
-    )
 
-    def by_word(number: Column, *values: Column) -> np.ndarray:
-        """Sums of two values over the bigrams of each word number: one row per value."""
-        sums = np.zeros((2, size))
-        rows = counted.groupBy(number.cast("bigint").alias("word")).agg(*map(F.sum, values)).toPandas()
-        sums[:, rows["word"].to_numpy(dtype=np.int64)] = rows.iloc[:, 1:].to_numpy(dtype=float).T
-        return sums
-
-    held = [F.col("ordinary"), F.col("toxic")]
-    contexts = by_word(F.col("pair") % size, *((n > 0).cast("int") for n in held))
-    totals = by_word(F.floor(F.col("pair") / size), *held)
-    more, fewer = F.greatest(*held), F.least(*held)
-    kept = counted.where((more >= max(LEAST_USES, LEAST_SHARE * used)) & (more >= TELLING_RATIO * (fewer + 1)))
-    told = kept.orderBy("pair").toPandas()
-    pairs = told["pair"].to_numpy(dtype=np.int64)
-    counts = told[["ordinary", "toxic"]].to_numpy(dtype=np.int64).T
-    model = spark.sparkContext.broadcast(
-        fit_class_models(uses, pairs, counts, contexts, totals, used)
-    )
+    # A count up to the square of DISCOUNT is discounted whole, so such an expression is its step before.
+    supported = F.greatest("ordinary", "toxic") > DISCOUNT**2
+    expressions = class_counts(training.where(~F.col("for_scale"))).where(supported)
+    counted = with_shared_counts(expressions, corpus_counts(docs)).toPandas()
+    counted["shared"] *= (1 - SCALE_SHARE) * used / max(docs.count(), 1)
+    columns = (counted[name].tolist() for name in ("expression", "ordinary", "toxic", "shared"))
+    ratios = spark.sparkContext.broadcast(likelihood_ratios(zip(*columns)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = numbered()
+        evidence = Evidence(ratios.value)
         for batch in batches:
-            found = [model.value.evidence(word_ids(t.as_py(), vocabulary)) for t in batch.column("text")]
-            kept = [c for c, name in zip(batch.columns, batch.schema.names) if name != "text"]
-            names = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.float64())], [*names, "evidence"])
+            found = [evidence.per_word(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["key", "evidence"])
 
     fitting = (
         training.where("for_scale")
-        .select("text", "label")
-        .mapInArrow(measure, "label int, evidence double")
+        .select("label", "text")
+        .mapInArrow(measure, "key int, evidence double")
         .toPandas()
     )
-    slope, intercept = (0.0, -30.0)
-    if fitting["label"].nunique() == 2:
-        slope, intercept = logistic_scale(
-            fitting["evidence"].to_numpy(), fitting["label"].to_numpy(dtype=float)
-        )
-        intercept += float(np.log(sizes[1] / sizes[0]))
-    scored = docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {key}, evidence double")
+    spread, slope, intercept = 1.0, 0.0, -30.0
+    if fitting["key"].nunique() == 2:
+        spread, slope, intercept = logistic_scale(fitting["evidence"].to_numpy(), fitting["key"].to_numpy(dtype=float))
+    scored = docs.select("doc_id", "text").mapInArrow(measure, f"key {key}, evidence double")
     return scored.select(
-        "doc_id",
-        (fold("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"),
-        (1 / (1 + F.exp(-(F.col("evidence") * slope + intercept)))).alias("score"),
+        F.col("key").alias("doc_id"),
+        (fold("key", FOLDS) == HELD_OUT_FOLD).alias("held_out"),
+        (1 / (1 + F.exp(-(F.asinh(F.col("evidence") / spread) * slope + intercept)))).alias("score"),
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
