@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kforge.functions.joins import small_side
 from kforge.llm.labels import document_labels, fold
 from kforge.session import ship_package
 
@@ -217,8 +218,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     # A count up to the square of DISCOUNT is discounted whole, so such an expression is its step before.
     supported = F.greatest("ordinary", "toxic") > DISCOUNT**2
-    expressions = class_counts(training.where(~F.col("for_scale"))).where(supported)
+    supported_counts = class_counts(training.where(~F.col("for_scale"))).where(supported)
+    expressions = small_side(supported_counts, F.octet_length("expression") + 40)
     counted = with_shared_counts(expressions, corpus_counts(docs)).toPandas()
+    supported_counts.unpersist()
     counted["shared"] *= (1 - SCALE_SHARE) * used / max(docs.count(), 1)
     columns = (counted[name].tolist() for name in ("expression", "ordinary", "toxic", "shared"))
     ratios = spark.sparkContext.broadcast(likelihood_ratios(zip(*columns)))
