@@ -133,6 +133,39 @@ def test_statements_on_lines_of_their_own_stay_apart(spark):
     assert row.sentences == ["MIT-TITLE", "COPYRIGHT", "APACHE-2.0", "CC-BY-4.0"]
 
 
+NAMED_LICENSES = {
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "/* SPDX-License-Identifier: (LGPL-2.1+ AND MPL-2.0) OR ISC */": ["ISC", "LGPL-2.1-or-later", "MPL-2.0"],
+    "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0"],
+    "See SPDX-License-Identifier: Python-2.0. More text.": ["Python-2.0"],
+    "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public "
+    "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+    "any later version.": ["LGPL-2.1-or-later"],
+    "Dual-licensed under the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+    "This file is not licensed under the MIT License.": [],
+    "It is not released under the GPL v2 but under the Apache License 2.0.": ["Apache-2.0"],
+    "Licensed under GPLv3.": ["GPL-3.0"],
+    "Released under the GPLv2+.": ["GPL-2.0-or-later"],
+    "Covered by version 2 of the GNU General Public License.": ["GPL-2.0"],
+    "GNU General Public License (GPL) version 3 or later": ["GPL-3.0-or-later"],
+    "Available under the 3-Clause BSD License.": ["BSD-3-Clause"],
+    "This project is MIT licensed.": ["MIT"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+    "Text is available under CC-BY-SA 3.0.": ["CC-BY-SA-3.0"],
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": ["CC-BY-NC-SA-4.0"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+    "Many people like the MIT License.": [],
+    "Eine Lizenz mit Folgen, under one roof, for 3 of 4 people.": [],
+}
+
+
+def test_named_licenses_are_recognised(spark):
+    found = scan_licenses(spark.createDataFrame([(t, t) for t in NAMED_LICENSES], "doc_id string, text string"))
+    assert {r.doc_id: r.licenses for r in found.collect()} == NAMED_LICENSES
+
+
 def test_pieces_cover_all_tokens(docs):
     rows = packed_pieces(docs, tokenizer_file(BYTE_BPE)).collect()
     for doc_id in range(12):
