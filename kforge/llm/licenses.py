@@ -58,7 +58,8 @@ SENTENCES = (
     ("ALL-RIGHTS-RESERVED", r"all rights reserved"),
     ("COPYRIGHT", r"^(?:copyright|c) (?:c )?\d{4}"),
     ("CC0-1.0", r"\bcc0\b|creative commons zero"),
-    ("BSD-3-CLAUSE", r"\b(?:3|three) clause bsd\b|\bbsd (?:3|three) clause\b|\b(?:new|modified|revised) bsd licen[sc]e"),
+    ("BSD-3-CLAUSE",
+     r"\b(?:3|three) clause bsd\b|\bbsd (?:3|three) clause\b|\b(?:new|modified|revised) bsd licen[sc]e"),
     ("BSD-2-CLAUSE", r"\b(?:2|two) clause bsd\b|\bbsd (?:2|two) clause\b|\b(?:simplified bsd|freebsd) licen[sc]e"),
 )
 
@@ -90,7 +91,10 @@ VERSIONED = (
     ("CC-BY", r"\b(?:cc|creative commons) (?:by|attribution)"),
 )
 #: A word that does not begin the name of another licence.
-OTHER_WORD = r" (?!(?:apache|mit|bsd|isc|gnu|lesser|affero|[al]?gpl|mozilla|mpl|eclipse|boost|creative|cc)\b)[\p{L}\p{N}.]+"
+OTHER_WORD = (
+    r" (?!(?:apache|mit|bsd|isc|gnu|lesser|affero|[al]?gpl|mozilla|mpl|eclipse|boost|creative|cc)\b)"
+    r"[\p{L}\p{N}.]+"
+)
 NUMBER = r"\d(?:\.\d)?(?![\p{L}\p{N}]|\.\d)"
 LATER = r"(?:or|any) (?:later|newer|greater|higher)"
 

@@ -14,7 +14,8 @@ import re
 import secrets
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
+from ipaddress import IPv6Address
 from math import isqrt, prod
 
 import pyarrow as pa
@@ -27,6 +28,19 @@ ROUNDS = 8
 KEY_SETTING = "kforge.pseudonyms.key"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+#: First and last character of each kind of letters and digits that are moved among themselves.
+LETTERS = ("09", "az", "AZ", "ßö", "øÿ", "ÀÖ", "ØÞ", "αω", "ΑΡ", "ая", "АЯ", "一龥")
+#: Characters that are moved as one number; longer values are moved piece by piece.
+LONGEST_NUMBER = 1000
+
+#: Names of each month in English, German, French and Spanish, and short forms.
+MONTHS = (
+    "January Januar janvier enero Jan", "February Februar février febrero Feb", "March März mars marzo Mar",
+    "April avril abril Apr", "May Mai mayo", "June Juni juin junio Jun", "July Juli juillet julio Jul",
+    "August août agosto Aug", "September septembre septiembre Sept Sep", "October Oktober octobre octubre Oct Okt",
+    "November novembre noviembre Nov", "December Dezember décembre diciembre Dec Dez",
+)
+
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
     """Keyed permutation of the numbers below ``size``; ``back`` undoes it."""
@@ -36,7 +50,9 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
 
     def mix(step: int, half: int) -> int:
         block = f"{size}:{step}:{half}".encode()
-        return int.from_bytes(blake2b(block, key=key, digest_size=min(width, 64)).digest(), "big")
+        if width > 64:
+            return int.from_bytes(shake_256(key + block).digest(width), "big")
+        return int.from_bytes(blake2b(block, key=key, digest_size=width).digest(), "big")
 
     while True:
         a, b = divmod(value, right)
@@ -140,43 +156,82 @@ def network_address(match: re.Match, key: bytes, back: bool) -> str | None:
     return ".".join(str(value + low) for value, low in zip(moved, lows))
 
 
+def _moved_day(day: date, fits: Callable[[date], bool], key: bytes, back: bool) -> date:
+    """Move a day among those that ``fits`` accepts; it must accept ``day`` itself."""
+    while True:
+        moved = permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, back)
+        day = FIRST_DAY + timedelta(days=moved)
+        if fits(day):
+            return day
+
+
 def calendar_date(match: re.Match, key: bytes, back: bool) -> str | None:
-    """Move a date; one that can only be read with its month first stays such a date."""
+    """Move a date; one that can only be read with its month first stays such a date.
+
+    A day or month of one digit keeps one digit.
+    """
     if match["year"] is not None:
-        readings = {"%Y%m%d": ("year", "month", "day")}
+        readings = ["ymd"]
+        fields = [{"y": match["year"], "m": match["month"], "d": match["day"]}]
     else:
-        readings = {"%d%m%Y": ("year2", "month2", "day2"), "%m%d%Y": ("year2", "day2", "month2")}
-    for written, names in readings.items():
+        readings = ["dmy", "mdy"]
+        fields = [dict(zip(order, match.group("first", "second", "year2"))) for order in readings]
+    for order, field in zip(readings, fields):
         try:
-            day = date(*(int(match[name]) for name in names))
+            day = date(int(field["y"]), int(field["m"]), int(field["d"]))
         except ValueError:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        while True:
-            moved = permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, back)
-            day = FIRST_DAY + timedelta(days=moved)
-            if written != "%m%d%Y" or day.day > 12:
-                return _refill(match[0], day.strftime(written))
+
+        def fits(moved: date) -> bool:
+            short = len(str(moved.day)) <= len(field["d"]) and len(str(moved.month)) <= len(field["m"])
+            return short and (order != "mdy" or moved.day > 12)
+
+        day = _moved_day(day, fits, key, back)
+        numbers = {"y": day.year, "m": day.month, "d": day.day}
+        return _refill(match[0], "".join(f"{numbers[part]:0{len(field[part])}}" for part in order))
     return None
 
 
-def _moved_characters(text: str, key: bytes, back: bool) -> str:
-    """Move the ASCII letters and digits of a text within their kinds."""
-    kinds = [next((k for k in ("09", "az", "AZ") if k[0] <= c <= k[1]), None) for c in text]
-    places = [i for i, kind in enumerate(kinds) if kind]
-    if not places:
-        return text
-    numbers = [ord(text[i]) - ord(kinds[i][0]) for i in places]
-    sizes = [10 if kinds[i] == "09" else 26 for i in places]
+def named_date(match: re.Match, key: bytes, back: bool) -> str | None:
+    """Move the day and year of a date with the name of its month, which stays."""
+    name, written, year = (match[part] or match[f"{part}2"] for part in ("month", "day", "year"))
+    month = next(i for i, names in enumerate(MONTHS, 1) if name.lower() in names.lower().split())
+    try:
+        day = date(int(year), month, int(written))
+    except ValueError:
+        return None
+    if not FIRST_DAY <= day <= LAST_DAY:
+        return None
+    day = _moved_day(day, lambda d: d.month == month and len(str(d.day)) <= len(written), key, back)
+    return _refill(match[0], f"{day.day:0{len(written)}}{day.year}")
+
+
+def _moved_characters(text: str, key: bytes, back: bool, kinds: tuple[str, ...] = LETTERS) -> str:
+    """Move the characters of a text within their kinds, each given by its first and last character."""
+    found = [(i, kind) for i, c in enumerate(text) for kind in kinds if kind[0] <= c <= kind[1]]
     out = list(text)
-    for i, value in zip(places, _permute_fields(numbers, sizes, key, back)):
-        out[i] = chr(ord(kinds[i][0]) + value)
+    for at in range(0, len(found), LONGEST_NUMBER):
+        piece = found[at : at + LONGEST_NUMBER]
+        numbers = [ord(text[i]) - ord(kind[0]) for i, kind in piece]
+        sizes = [ord(kind[1]) - ord(kind[0]) + 1 for _, kind in piece]
+        for (i, kind), value in zip(piece, _permute_fields(numbers, sizes, key, back)):
+            out[i] = chr(ord(kind[0]) + value)
     return "".join(out)
 
 
+def long_network_address(match: re.Match, key: bytes, back: bool) -> str | None:
+    """Move the hexadecimal digits of an IPv6 address; figures stay figures and letters letters."""
+    try:
+        IPv6Address(match[0])
+    except ValueError:
+        return None
+    return _moved_characters(match[0], key, back, ("09", "af", "AF"))
+
+
 def characters(match: re.Match, key: bytes, back: bool) -> str:
-    """Move the ASCII letters and digits of the group ``secret`` within their kinds."""
+    """Move the letters and digits of the group ``secret`` within their kinds."""
     start, end = (at - match.start() for at in match.span("secret"))
     return match[0][:start] + _moved_characters(match["secret"], key, back) + match[0][end:]
 
@@ -198,19 +253,29 @@ COUNTRY_CODE = (
     r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d"
 )
 
+MONTH = "|".join(" ".join(MONTHS).split())
+
 Rule = tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], "str | None"]]
 
 #: Kind of value, its pattern, and the function that checks and replaces it.
 RULES: tuple[Rule, ...] = (
-    ("email", re.compile(r"(?<![\w.+-])(?P<secret>[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*)"
-                         r"\.[A-Za-z]{2,}(?![\w-])"), characters),
+    ("email", re.compile(r"(?<![\w.+-])(?P<secret>[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)*)"
+                         r"\.[^\W\d_]{2,}(?![\w-])"), characters),
+    ("credential", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<secret>[^-]+)"), characters),
+    ("credential", re.compile(r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|sk-)"
+                              r"(?=[A-Za-z_-]*\d)(?P<secret>[A-Za-z0-9_-]{16,})"), characters),
     ("credential", re.compile(r"\bAKIA(?P<secret>[A-Z0-9]{16})\b"), characters),
     ("credential", re.compile(r"\b(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?"
                               r"(?P<secret>[A-Za-z0-9_\-]{8,})"), characters),
     ("iban", re.compile(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBAN})(?![A-Za-z0-9])", re.ASCII), bank_account),
-    ("date", re.compile(r"(?<![\d.-])(?:(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)"
-                        r"|(?P<day2>\d\d)[./](?P<month2>\d\d)[./](?P<year2>\d{4}))(?![\d-]|\.\d)",
+    ("date", re.compile(r"(?<![\d./-])(?:(?P<year>\d{4})([/-])(?P<month>\d\d?)\2(?P<day>\d\d?)"
+                        r"|(?P<first>\d\d?)([./-])(?P<second>\d\d?)\6(?P<year2>\d{4}))(?![\d-]|[./]\d)",
                         re.ASCII), calendar_date),
+    ("date", re.compile(rf"\b(?:(?P<month>{MONTH})\.? (?P<day>[0-9]{{1,2}})(?:st|nd|rd|th)?,? (?P<year>[0-9]{{4}})"
+                        rf"|(?P<day2>[0-9]{{1,2}})(?:st|nd|rd|th|er|\.)? (?:of |de )?(?P<month2>{MONTH})\.?,? "
+                        r"(?:del? )?(?P<year2>[0-9]{4}))\b", re.IGNORECASE), named_date),
+    ("long address", re.compile(r"(?<![\w:.])(?=[a-fA-F:]*\d)(?:[\da-fA-F]{0,4}:){2,7}[\da-fA-F]{0,4}(?![\w:])",
+                                re.ASCII), long_network_address),
     ("address", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", re.ASCII), network_address),
     ("ssn", re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", re.ASCII), social_security_number),
     # The digits end before a card number in groups of four.
@@ -218,10 +283,15 @@ RULES: tuple[Rule, ...] = (
                          r"(?!\d{4}([ -])\d{4}\2\d{4}\2\d{4})\d\)?){6,13})(?!\d)", re.ASCII), international_number),
     ("phone", re.compile(r"(?<![\d+])(?:\+?1[ .-]?)?\(?(?P<area>\d{3})\)?[ .-]?(?P<exchange>[2-9]\d\d)"
                          r"[ .-](?P<line>\d{4})(?![\d-])", re.ASCII), phone_number),
+    ("phone", re.compile(r"(?<![\w+.,/-])(?<!\d )0[1-9](?P<number>(?:[ .-]\d\d){4})(?!\w|[ .,-]\d)", re.ASCII),
+     international_number),
+    ("phone", re.compile(r"(?<![\w+.,/-])(?<!\d )\(?0[1-9]\d{1,3}\)?[ /-](?P<number>\d{5,8}|\d{3,4}[ -]\d{3,5})"
+                         r"(?!\w|[ .,-]\d)", re.ASCII), international_number),
     ("card", re.compile(r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})"
                         r"(?![\d-])", re.ASCII), card_number),
 )
-MARK = {"email": "@", "credential": None}
+#: Kinds that can do without two digits in a row, and what a text with such a value holds.
+MARK = {"email": "@", "credential": "", "long address": ":"}
 DIGIT_RUN = re.compile(r"\d\d", re.ASCII)
 
 
@@ -234,7 +304,7 @@ def pseudonymise_text(text: str, key: bytes, back: bool = False) -> tuple[str, i
     numeric = DIGIT_RUN.search(text) is not None
     left = text
     for kind, pattern, replace in RULES:
-        if kind == "email" and "@" not in text or kind not in MARK and not numeric:
+        if MARK[kind] not in text if kind in MARK else not numeric:
             continue
 
         def put(match: re.Match) -> str:
@@ -265,8 +335,11 @@ def pseudonymise(docs: DataFrame, key: bytes, count_column: str | None = None) -
     """``docs`` with pseudonyms in ``text``; every other column and row stays as it is.
 
     Texts keep their length.  A null text stays null.  ``count_column`` names a
-    column to add, with the number of values replaced in the row.
+    column to add, with the number of values replaced in the row; it takes the place
+    of a column that already has this name.
     """
+    if count_column:
+        docs = docs.select([name for name in docs.columns if name.lower() != count_column.lower()])
     ship_package(docs.sparkSession)
     at = docs.columns.index("text")
 
