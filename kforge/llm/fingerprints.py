@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,22 +107,34 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(F.lit(0.0), (same / BINS - CHANCE) / (1 - CHANCE))
 
 
+def with_ranges(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``range`` of ids each, about ``DOCUMENTS_PER_RANGE`` rows in every range.
+
+    The borders are quantiles of the ids, so it does not matter how ids are spread.
+    Greater ids have greater ranges; null ids have the least.
+    """
+    ids = rows.select(F.col("doc_id").cast("double").alias("id"))
+    ranges = min(max(rows.count() // DOCUMENTS_PER_RANGE, 1), MOST_RANGES)
+    shares = [i / ranges for i in range(1, ranges)]
+    borders = sorted(set(ids.approxQuantile("id", shares, 0.25 / ranges))) if shares else []
+    splits = [-float("inf"), *(borders or [0.0]), float("inf")]
+    place = Bucketizer(splits=splits, inputCol="id", outputCol="place", handleInvalid="keep")
+    placed = place.transform(rows.withColumn("id", F.coalesce(F.col("doc_id").cast("double"), F.lit(0.0))))
+    return placed.select(
+        *rows.columns, F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("place")).cast("bigint").alias("range")
+    )
+
+
 def with_next_document(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``fingerprint`` of each row, and those of the next lower id.
 
     After the lowest id comes the highest.  Rows are dealt to ranges of ids and
     ordered inside each; every range also gets a copy of the first row of the
     range after it, so the texts are shuffled once and no task sees all rows.
-    Null ids come after all others, rows of one id in the order of their texts.
+    Ids are numbers.  Null ids come after all others, rows of one id in the order of
+    their texts.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    ranges = min(max(n // DOCUMENTS_PER_RANGE, 1), MOST_RANGES)
-    width = (high - low) // ranges + 1
-    rows = rows.withColumn(
-        "range", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("bigint")
-    )
+    rows = with_ranges(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     firsts = rows.groupBy("range").agg(F.max("doc_id").alias("first_id"))
     after = Window.partitionBy(F.lit(0)).orderBy(F.desc("range"))
     whole = after.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kforge.llm.components import connected_components, stored
@@ -186,12 +186,24 @@ def jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndar
     return float(shared / (one[1].sum() + other[1].sum() - shared))
 
 
+def text_digest() -> Column:
+    """SHA-256 of the column ``text``, null as empty."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def unused_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores added until no column of ``taken`` has it."""
+    while name in {column.lower() for column in taken}:
+        name += "_"
+    return name
+
+
 def hashed_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, a digest of the text, and the hashes of its lower-case words."""
     text = F.coalesce("text", F.lit(""))
     return docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id",
-        F.unhex(F.sha2(text, 256)).alias("digest"),
+        text_digest().alias("digest"),
         F.transform(
             F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.hash(w)
         ).alias("words"),
@@ -237,24 +249,24 @@ def merged_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Class of every document: the smallest id that near-duplicate links reach.
+def near_duplicate_texts(docs: DataFrame) -> DataFrame:
+    """Class of every different text of every document.
 
-    Links join texts with a Jaccard similarity of ``SIMILARITY`` or more.  Returns one row per document: ``doc_id``, ``class_id`` and ``kept`` (the
-    document that stands for its class).  Null and empty texts are equal texts.
-    Exact repeats of a row count once; rows without an id are left out.
+    Links join texts with a Jaccard similarity of ``SIMILARITY`` or more.  Returns one
+    row per ``doc_id`` and different text of it: both keys (the text as SHA-256
+    ``digest``), ``copies`` (equal rows), ``class_id`` (smallest document id in the
+    class) and ``kept`` (true for one text of one document in each class).  Null and
+    empty texts are equal texts.  Rows without an id are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
     hashed = hashed_documents(docs)
-    members = stored(hashed.select("doc_id", "digest").distinct(), "members")
-    texts = stored(members.groupBy("digest").agg(F.min("doc_id").alias("id")), "texts")
-    first = texts.withColumnRenamed("id", "doc_id")
+    members = stored(hashed.groupBy("doc_id", "digest").agg(F.count("*").alias("copies")), "members")
+    # Texts are numbered, since a document id may stand for several of them.
+    texts = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "texts")
     different = stored(
-        hashed.join(first, ["doc_id", "digest"])
-        .dropDuplicates(["doc_id", "digest"])
-        .select(F.col("doc_id").alias("id"), "words"),
-        "words",
+        hashed.join(texts, ["doc_id", "digest"]).dropDuplicates(["id"]).select("id", "words"), "words"
     )
     weights = spark.sparkContext.broadcast(common_weights(different))
 
@@ -274,7 +286,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 ["id", "keys", "signature"],
             )
 
-    key = docs.schema["doc_id"].dataType.simpleString()
+    key = "bigint"
     sampled = different.mapInArrow(sample, f"id {key}, keys array<bigint>, signature array<tinyint>")
     banded = sampled.select("id", "signature", F.posexplode("keys").alias("band", "key"))
     groups = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -357,15 +369,42 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     labels = banded.select("id", F.col("id").alias("component")).distinct()
     labels = merged_classes(labels, verified(around_centres))
     labels = merged_classes(labels, between_classes(labels))
-    classes = texts.join(labels, "id", "left")
+    classes = texts.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    leaders = classes.groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("leader"))
+    classes = classes.join(leaders, "component").select("digest", "id", "leader")
     return members.join(classes, "digest").select(
         "doc_id",
-        F.coalesce("component", "id").alias("class_id"),
-        (F.col("doc_id") == F.coalesce("component", "id")).alias("kept"),
+        "digest",
+        "copies",
+        F.col("leader.doc_id").alias("class_id"),
+        (F.struct("doc_id", "id") == F.col("leader")).alias("kept"),
     )
 
 
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """Class of every document: the smallest id that near-duplicate links reach.
+
+    Returns one row per document: ``doc_id``, ``class_id`` and ``kept`` (the
+    document that stands for its class).  An id with several different texts has a row
+    for each; see ``near_duplicate_texts`` for odd rows.
+    """
+    return near_duplicate_texts(docs).select("doc_id", "class_id", "kept")
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their class, and rows without an id."""
-    gone = near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each class of near duplicates, and all rows without an id.
+
+    Where an id has several different texts, each is judged by itself.  Exact repeats of
+    a row count once.
+    """
+    digest = unused_name("digest", docs.columns)
+    kept = near_duplicate_texts(docs).where("kept").select("doc_id", F.col("digest").alias(digest), "copies")
+    kept = stored(kept, "kept")
+    marked = docs.withColumn(digest, text_digest())
+
+    def rows(chosen: str) -> DataFrame:
+        return marked.join(kept.where(chosen).drop("copies"), ["doc_id", digest])
+
+    repeated = rows("copies > 1").dropDuplicates(["doc_id", digest])
+    found = rows("copies = 1").unionByName(repeated).select(docs.columns)
+    return found.unionByName(docs.where("doc_id is null"))

@@ -9,9 +9,14 @@ import zlib
 import numpy as np
 import pytest
 
-from kforge.llm.fingerprints import fingerprint_documents
+from kforge.llm.fingerprints import fingerprint_documents, with_next_document, with_ranges
 from kforge.llm.licenses import scan_licenses
-from kforge.llm.near_duplicates import agreeing_in_other_classes, joining_pairs, near_duplicate_classes
+from kforge.llm.near_duplicates import (
+    agreeing_in_other_classes,
+    joining_pairs,
+    near_duplicate_classes,
+    without_near_duplicates,
+)
 from kforge.llm.near_vectors import near_duplicate_vectors
 from kforge.llm.packing import packed_pieces
 from kforge.llm.quality import score_quality
@@ -55,6 +60,29 @@ def test_near_copies_of_a_text_that_fills_a_third_of_the_rows(spark):
     assert classes == {i: min(i, 200) for i in range(300)}
 
 
+def test_one_row_of_each_class_stays(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(900)], k=60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (5, b), (5, a), (5, c), (7, c + " end"), (8, d), (8, d + " end"), (None, a), (3, None)]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, digest string")
+    kept = without_near_duplicates(table)
+    assert kept.columns == table.columns
+    found = sorted((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in kept.collect())
+    assert found == sorted([(0, a), (1, a), (3, ""), (5, b), (5, c), (8, d)])
+    assert without_near_duplicates(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("ids", [[*range(3000), 10**15], [-(2**63), *range(2000), 2**63 - 1], [None, None, 5], []])
+def test_next_document_with_widely_spread_ids(spark, ids):
+    table = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id bigint, text string")
+    found = {r.doc_id: r.next_text for r in with_next_document(table).collect() if r.doc_id is not None}
+    order = sorted((i for i in ids if i is not None), reverse=True)
+    order += [None] * (len(order) < len(ids))
+    assert found == {i: f"text {after}" for i, after in zip(order, [*order[1:], order[0]] if order else []) if i is not None}
+    ranges = with_ranges(table).groupBy("range").count().collect()
+    assert all(r["count"] < 800 for r in ranges)
+
+
 def test_fingerprints_estimate_shared_shingles(docs):
     rows = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     assert len(rows) == 12
