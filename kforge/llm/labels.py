@@ -1,7 +1,11 @@
-"""Joining human labels to documents, and the folds kept out of training."""
+"""Joining human labels to documents, the folds kept out of training, and filters by score."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +24,21 @@ def document_labels(labels: DataFrame, name: str) -> DataFrame:
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(name).isin(0, 1))
     return known.groupBy("doc_id").agg(F.max(name).cast("int").alias("label"))
+
+
+def rows_by_score(
+    docs: DataFrame, scorer: Callable[[], Callable[[pa.Array], np.ndarray]], keep: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The rows of ``docs`` whose text has a score that ``keep`` accepts, in one pass without a shuffle.
+
+    ``scorer`` is called once per task and returns a function from texts to scores.
+    Ids play no part, so rows without an id and repeated ids are judged by their own text.
+    """
+    at = docs.columns.index("text")
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = scorer()
+        for batch in batches:
+            yield batch.filter(pa.array(keep(score(batch.column(at))), pa.bool_()))
+
+    return docs.mapInArrow(filtered, docs.schema)

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kforge.llm.labels import document_labels, fold
-from kforge.session import ship_package, work_dir
+from kforge.llm.components import stored
+from kforge.llm.labels import document_labels, fold, rows_by_score
+from kforge.session import ship_package
 
 FOLDS = 5
 HELD_OUT_FOLD = 0
@@ -74,6 +75,12 @@ def document_statistics(text: str) -> list[float]:
     ]
 
 
+def text_statistics(texts: pa.Array) -> np.ndarray:
+    """One row of ``STATISTICS`` per text; a null text counts as empty."""
+    rows = [document_statistics(text.as_py() or "") for text in texts]
+    return np.array(rows, dtype=float).reshape(-1, len(STATISTICS))
+
+
 def measure_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and one column per name in ``STATISTICS`` for each row's whole text.
 
@@ -84,11 +91,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [document_statistics(text.as_py() or "") for text in batch.column(1)]
-            columns = np.array(rows, dtype=float).reshape(-1, len(STATISTICS)).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns)], ["doc_id", *STATISTICS]
-            )
+            columns = map(pa.array, text_statistics(batch.column(1)).T)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *STATISTICS])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{name} double" for name in STATISTICS)
@@ -151,6 +155,12 @@ def fit_discriminant(measured: DataFrame) -> QuadraticDiscriminant:
     return QuadraticDiscriminant(priors, means, np.array(whiteners))
 
 
+def fit_quality(measured: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
+    """Learn from ``labels.quality`` outside the held-out fold; ``measured`` is from ``measure_documents``."""
+    training = measured.where(fold("doc_id", FOLDS) != HELD_OUT_FOLD)
+    return fit_discriminant(training.join(document_labels(labels, "quality"), "doc_id"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every document, learnt from ``labels.quality``.
 
@@ -158,12 +168,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     no part in training), ``score`` (0 to 1) and ``predicted`` (1 from
     ``THRESHOLD`` on).  Null and empty texts are scored by their statistics.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "quality")
-    measure_documents(docs).write.parquet(folder)
-    measured = spark.read.parquet(folder)
-    training = measured.where(fold("doc_id", FOLDS) != HELD_OUT_FOLD)
-    model = fit_discriminant(training.join(document_labels(labels, "quality"), "doc_id"))
+    measured = stored(measure_documents(docs), "quality")
+    model = fit_quality(measured, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,3 +185,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` would call good, with all their columns."""
+    model = fit_quality(stored(measure_documents(docs), "quality"), labels)
+    return rows_by_score(
+        docs, lambda: lambda texts: model.scores(text_statistics(texts)), lambda scores: scores >= THRESHOLD
+    )

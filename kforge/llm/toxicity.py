@@ -23,17 +23,19 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kforge.functions.joins import small_side
-from kforge.llm.labels import document_labels, fold
+from kforge.llm.labels import document_labels, fold, rows_by_score
 from kforge.session import ship_package
 
 FOLDS = 3
@@ -188,15 +190,33 @@ def logistic_scale(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, floa
     return spread, float(weights[0]), float(weights[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of every document, learnt from ``labels.toxic``.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Log-likelihood ratios of expressions, and the curve from a text's evidence to its score."""
 
-    Returns one row per row of ``docs``: ``doc_id``, ``held_out`` (its label took
-    no part in training), ``score`` (0 to 1) and ``predicted`` (1 from
-    ``THRESHOLD`` on).  The score is the chance that a text is toxic if both classes were
-    equally common.  A text without words, null included, has no evidence and
-    gets the score of zero evidence.  Without labelled rows every score is 0.
-    """
+    ratios: Broadcast
+    spread: float = 1.0
+    slope: float = 0.0
+    intercept: float = -30.0
+
+    def evidence(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from texts to their evidence, with a store of words of its own."""
+        known = Evidence(self.ratios.value)
+        return lambda texts: np.array([known.per_word(text.as_py()) for text in texts], dtype=float)
+
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from texts to their scores."""
+        evidence = self.evidence()
+
+        def score(texts: pa.Array) -> np.ndarray:
+            place = np.arcsinh(evidence(texts) / self.spread) * self.slope + self.intercept
+            return 1 / (1 + np.exp(-np.clip(place, -500, 500)))
+
+        return score
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from ``labels.toxic`` outside the held-out fold, and from the words of all ``docs``."""
     spark = docs.sparkSession
     ship_package(spark)
     known = document_labels(labels, "toxic").where(fold("doc_id", FOLDS) != HELD_OUT_FOLD)
@@ -226,24 +246,53 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     columns = (counted[name].tolist() for name in ("expression", "ordinary", "toxic", "shared"))
     ratios = spark.sparkContext.broadcast(likelihood_ratios(zip(*columns)))
 
+    model = ToxicityModel(ratios)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        evidence = Evidence(ratios.value)
+        evidence = model.evidence()
         for batch in batches:
-            found = [evidence.per_word(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["key", "evidence"])
+            found = pa.array(evidence(batch.column(1)), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["label", "evidence"])
 
     fitting = (
         training.where("for_scale")
         .select("label", "text")
-        .mapInArrow(measure, "key int, evidence double")
+        .mapInArrow(measure, "label int, evidence double")
         .toPandas()
     )
-    spread, slope, intercept = 1.0, 0.0, -30.0
-    if fitting["key"].nunique() == 2:
-        spread, slope, intercept = logistic_scale(fitting["evidence"].to_numpy(), fitting["key"].to_numpy(dtype=float))
-    scored = docs.select("doc_id", "text").mapInArrow(measure, f"key {key}, evidence double")
-    return scored.select(
-        F.col("key").alias("doc_id"),
-        (fold("key", FOLDS) == HELD_OUT_FOLD).alias("held_out"),
-        (1 / (1 + F.exp(-(F.asinh(F.col("evidence") / spread) * slope + intercept)))).alias("score"),
-    ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    if fitting["label"].nunique() < 2:
+        return model
+    return ToxicityModel(
+        ratios, *logistic_scale(fitting["evidence"].to_numpy(), fitting["label"].to_numpy(dtype=float))
+    )
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity of every document, learnt from ``labels.toxic``.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``held_out`` (its label took
+    no part in training), ``score`` (0 to 1) and ``predicted`` (1 from
+    ``THRESHOLD`` on).  The score is the chance that a text is toxic if both classes were
+    equally common.  A text without words, null included, has no evidence and
+    gets the score of zero evidence.  Without labelled rows every score is 0.
+    """
+    model = fit_toxicity(docs, labels)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = model.scorer()
+        for batch in batches:
+            found = pa.array(scores(batch.column(1)), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "score"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {key}, score double").select(
+        "doc_id",
+        (fold("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``score_toxicity`` would not call toxic, with all their columns."""
+    return rows_by_score(docs, fit_toxicity(docs, labels).scorer, lambda scores: scores < THRESHOLD)
