@@ -12,25 +12,20 @@ from kforge.llm.components import stored
 from kforge.llm.near_duplicates import without_near_duplicates
 from kforge.llm.packing import packed_pieces
 from kforge.llm.pseudonyms import pseudonym_key, pseudonymise
-from kforge.llm.quality import score_quality
+from kforge.llm.quality import without_low_quality
 from kforge.llm.tokens import BYTE_BPE, tokenizer_file
-from kforge.llm.toxicity import score_toxicity
+from kforge.llm.toxicity import without_toxic
 from kforge.sources.tables import tables
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not among ``rejected``; only ids are compared, null ids stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models do not reject."""
-    return _without(docs, score_toxicity(docs, tables(spark, sf_dir).labels).where("predicted = 1"))
+    return without_toxic(docs, tables(spark, sf_dir).labels)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    return _without(docs, score_quality(docs, tables(spark, sf_dir).labels).where("predicted = 0"))
+    return without_low_quality(docs, tables(spark, sf_dir).labels)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
