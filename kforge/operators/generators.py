@@ -112,12 +112,21 @@ def gen_gaussian(spark: SparkSession, n: int, d: int, k: int, seed: int, spread:
 def gen_gaussian_bulk(
     spark: SparkSession, n: int, d: int, k: int, seed: int, spread: float = 0.1
 ) -> DataFrame:
-    """As :func:`gen_gaussian`, but leftover points go to the last group."""
+    """As :func:`gen_gaussian`, but leftover points go to the last group.
+
+    Centres are drawn again in every row instead of joined, so the rows stay in id order.
+    """
     m = n // k
-    pid = F.col("point_id")
+    pid, own = F.col("point_id"), F.col("true_cluster")
     group = F.lit(k - 1) if m == 0 else F.least(F.floor(pid / F.lit(m)), F.lit(k - 1))
-    cents = _centres(spark, k, d, seed, -10.0, 10.0)
-    return _mixture(spark, n, d, seed, group, lambda j: F.lit(spread), cents)
+    feats = F.array(
+        *[
+            uniform_range(seed, STREAM_CENTRE, own, j, -10.0, 10.0) + F.lit(spread) * normal(seed, STREAM_COORD, pid, j)
+            for j in range(d)
+        ]
+    )
+    ids = _ids(spark, n).withColumn("true_cluster", group.cast("int"))
+    return ids.select("point_id", feats.alias("features"), "true_cluster")
 
 
 def gen_overlapping(spark: SparkSession, n: int, d: int, k: int, seed: int) -> DataFrame:

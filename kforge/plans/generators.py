@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kforge.operators import generators as gen
 from kforge.plans.base import Workspace
 from kforge.session import work_dir
-from kforge.sources import point_files, writers
+from kforge.sources import fs, point_file_source, writers
 from kforge.sources.tables import Tables
 
 # The standard suite of test inputs: name, n, d, k, shape (a set id for "resize" cases).
@@ -180,13 +180,13 @@ def written_groups(spark: SparkSession, file: str, k: int) -> DataFrame:
 
     ``deviation`` is the root mean square distance of a coordinate from its group's mean.
     """
-    points, status, _ = point_files.read_binary_point_files(spark, file)
-    header = status.first()
-    block = header["n"] // k
-    group = F.least(F.expr(f"point_index div {block}"), F.lit(k - 1)) if block else F.lit(k - 1)
-    spreads = [F.var_pop(F.col("features")[j]) for j in range(header["d"])]
+    n, d, _ = point_file_source.header_of(file)
+    points = spark.read.format("pointfile").load(file)
+    block = n // k
+    group = F.least(F.expr(f"point_id div {block}"), F.lit(k - 1)) if block else F.lit(k - 1)
+    spreads = [F.var_pop(F.col("features")[j]) for j in range(d)]
     groups = points.groupBy(group.cast("int").alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sqrt(sum(spreads[1:], spreads[0]) / header["d"]).alias("deviation")
+        F.count(F.lit(1)).alias("rows"), F.sqrt(sum(spreads[1:], spreads[0]) / d).alias("deviation")
     )
     every = spark.range(k).select(F.col("id").cast("int").alias("cluster_id"))
     return every.join(groups, "cluster_id", "left").select(
@@ -204,14 +204,14 @@ def stress_binary_file_job(
 ) -> DataFrame:
     """Write the stress input (gen_gaussian_bulk, spread 0.1) as one binary file with header n d k.
 
+    The points are generated in file order, so each task writes its own and none is shuffled.
     Returns the groups of the points that the written file holds.
     """
-    points = gen.gen_gaussian_bulk(spark, n, d, k, seed).select(
-        F.lit(0).cast("bigint").alias("file_id"), "point_id", "features"
-    )
-    header = spark.createDataFrame([(0, n, d, k)], "file_id bigint, n bigint, d int, k int")
-    writers.write_binary_files(points, header, out_dir, "file_id", "point_id")
-    return written_groups(spark, f"{out_dir}/file_id=0", k)
+    point_file_source.register(spark)
+    file = f"{fs.full_uri(out_dir)}/file_id=0"
+    points = gen.gen_gaussian_bulk(spark, n, d, k, seed).select("point_id", "features")
+    points.write.format("pointfile").option("k", k).mode("append").save(file)
+    return written_groups(spark, file, k)
 
 
 def stress_binary_file_scaled(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ file its header, when all tasks are done; if one fails for good, none stays behi
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +39,8 @@ from kforge.sources.writers import HEADER_PART, PartFile
 #: Bytes of points in one partition and in one Arrow batch.
 RANGE_BYTES = 64 * 1024 * 1024
 BATCH_BYTES = 4 * 1024 * 1024
+#: Attempts to remove the folder of a write while its last tasks end.
+DROP_TRIES = 50
 
 
 def register(spark: SparkSession) -> None:
@@ -91,18 +95,29 @@ def read_range(fs: pafs.FileSystem, parts: tuple[str, ...], starts: tuple[int, .
     return b"".join(found)
 
 
+def _opened(path: str) -> tuple[tuple[str, ...], tuple[int, ...], tuple[int, int, int]]:
+    """Parts of the file at ``path``, where each starts and the last ends, and its header."""
+    fs, infos = parts_of(path)
+    parts = tuple(i.path for i in infos)
+    starts = tuple(int(s) for s in np.cumsum([0, *(i.size for i in infos)]))
+    header = read_range(fs, parts, starts, 0, HEADER_BYTES)
+    if len(header) < HEADER_BYTES:
+        raise ValueError(f"{path} has no header")
+    n, d, k = (int(v) for v in np.frombuffer(header, "<i4"))
+    return parts, starts, (n, d, k)
+
+
+def header_of(path: str) -> tuple[int, int, int]:
+    """``N``, ``D`` and ``K`` of the file at ``path``."""
+    return _opened(path)[2]
+
+
 class PointFileReader(DataSourceReader):
     def __init__(self, path: str):
         self.path = path
 
     def partitions(self) -> list[PointRange]:
-        fs, infos = parts_of(self.path)
-        parts = tuple(i.path for i in infos)
-        starts = tuple(int(s) for s in np.cumsum([0, *(i.size for i in infos)]))
-        header = read_range(fs, parts, starts, 0, HEADER_BYTES)
-        if len(header) < HEADER_BYTES:
-            raise ValueError(f"{self.path} has no header")
-        n, d, _ = (int(v) for v in np.frombuffer(header, "<i4"))
+        parts, starts, (n, d, _) = _opened(self.path)
         if n < 1 or d < 1 or starts[-1] < HEADER_BYTES + 8 * n * d:
             raise ValueError(f"{self.path} holds fewer values than its header says, or none")
         step = max(RANGE_BYTES // (8 * d), 1)
@@ -128,9 +143,15 @@ class PointFileReader(DataSourceReader):
 class PointFileWriter(DataSourceArrowWriter):
     def __init__(self, path: str, k: int):
         self.path, self.k = with_scheme(path), k
+        # Tasks write into a folder of this write alone.  Once it is gone, a task that outlives
+        # a failed write can leave nothing.
+        self.scratch = f"{self.path}/.tmp-{uuid.uuid4().hex}"
+        fs, place = task_filesystem(self.scratch)
+        fs.create_dir(place, recursive=True)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenPart:
-        part = PartFile(f"{self.path}/part-{TaskContext.get().partitionId() + 1:014d}.bin")
+        name = f"part-{TaskContext.get().partitionId() + 1:014d}.bin"
+        part = PartFile(f"{self.path}/{name}", self.scratch)
         rows, dims = 0, 0
         try:
             for batch in iterator:
@@ -158,15 +179,24 @@ class PointFileWriter(DataSourceArrowWriter):
         fs, _ = task_filesystem(self.path)
         for m in written:
             fs.move(m.temporary, m.path)
+        self._drop_scratch()
         header = PartFile(f"{self.path}/{HEADER_PART}")
         header.write(np.array([n, dims.pop(), self.k], dtype="<i4").tobytes())
         header.finish()
 
     def abort(self, messages: list[WrittenPart | None]) -> None:
-        fs, _ = task_filesystem(self.path)
-        for m in messages:
-            if m is not None:
-                fs.delete_file(m.temporary)
+        self._drop_scratch()
+
+    def _drop_scratch(self) -> None:
+        fs, place = task_filesystem(self.scratch)
+        for _ in range(DROP_TRIES):
+            if fs.get_file_info(place).type == pafs.FileType.NotFound:
+                return
+            try:
+                fs.delete_dir(place)
+            except OSError:
+                # A task that has not ended yet made a file meanwhile.
+                time.sleep(0.1)
 
 
 class PointFileSource(DataSource):

@@ -9,6 +9,8 @@ import pytest
 import xxhash
 
 from kforge.operators import generators as gen
+from kforge.plans.generators import stress_binary_file_job
+from kforge.sources.writers import file_parts
 
 
 def _py_uniform(seed, stream, ident, dim):
@@ -92,3 +94,13 @@ def test_scale_dataset(spark):
     for r in big:
         diff = np.array(r.features) - np.array(base[r.source_point_id])
         assert np.all(np.abs(diff) < 0.1) and np.any(diff != 0)
+
+
+def test_stress_file_is_written_in_order_without_a_shuffle(spark, scratch):
+    points = gen.gen_gaussian_bulk(spark, 1003, 2, 4, 5)
+    assert "Exchange" not in points._jdf.queryExecution().executedPlan().toString()
+    groups = stress_binary_file_job(spark, f"{scratch}/stress", n=1003, d=2, k=4, seed=5).orderBy("cluster_id").collect()
+    assert [r.rows for r in groups] == [250, 250, 250, 253]
+    whole = b"".join(open(p, "rb").read() for p in file_parts(f"{scratch}/stress/file_id=0"))
+    x = np.array([r.features for r in points.orderBy("point_id").collect()])
+    assert whole == np.array([1003, 2, 4], "<i4").tobytes() + x.tobytes()
