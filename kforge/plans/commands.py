@@ -102,7 +102,7 @@ def fit_files_by_path_job(spark: SparkSession, folder: str, out_dir: str) -> Dat
     served = commands.filter("refusal IS NULL").select("command_id", F.col("file_id").alias("run_id"))
     write_table(fit.history().join(served, "run_id").select("command_id", "iteration", "changes"), f"{out_dir}/history")
     lines = writers.result_lines(
-        fit.centroids().select("run_id", "cluster_id", "centroid"), fit.labels().select("run_id", "point_id", "cluster_id")
+        fit.centroids().select("run_id", "cluster_id", "centroid"), fit.assignments()
     )
     writers.write_text_files(lines.join(served, "run_id"), f"{out_dir}/files", "command_id")
     timings = [("load", loaded - started), ("fit", fitted - loaded), ("save", time.time() - fitted)]

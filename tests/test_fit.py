@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kforge.operators import assign
+from kforge.operators import assign, fit
 from kforge.operators.fit import LloydEngine
+from kforge.operators.kernels import nearest, nearest_labels
 from kforge.plans import table_fits as fj
 from tests import brute
 
@@ -68,6 +69,34 @@ def test_golden_cases_together_match_separately(spark):
         assert [r.changes for r in hist] == history
 
 
+def test_equal_requests_are_fitted_once(spark, monkeypatch):
+    """Requests for the same set and K share their iterations up to the lower cap."""
+    asked = []
+    model_of = fit.model_of
+    monkeypatch.setattr(fit, "model_of", lambda states, **more: asked.append(len(states)) or model_of(states, **more))
+    pts, k, _, cents, labels, history = GOLDEN["converges"]
+    result = LloydEngine(spark, _points(spark, pts)).fit(_runs(spark, [(1, 1, k, 100, 1), (2, 1, k, 1, 1), (3, 1, k, 9, 1)]))
+    assert asked == [1] * len(history)
+    turns = {r.run_id: r.iterations for r in result.runs().collect()}
+    assert turns == {1: len(history), 2: 1, 3: len(history)}
+    got = result.centroids().filter("run_id = 3").orderBy("cluster_id").collect()
+    assert [r.centroid for r in got] == cents
+    ends = result.assignments().filter("run_id != 2").orderBy("run_id", "point_id").collect()
+    assert [r.cluster_id for r in ends] == labels * 2
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-30, 1e25, 1e200])
+def test_estimated_labels_are_the_exact_ones(scale):
+    rng = np.random.default_rng(4)
+    for dims, k in ((1, 7), (3, 300), (12, 5)):
+        for x, c in (
+            (rng.normal(size=(5000, dims)), rng.normal(size=(k, dims))),
+            (rng.integers(-2, 3, (5000, dims)).astype(float), rng.integers(-2, 3, (k, dims)).astype(float)),
+            (rng.normal(size=(5000, dims)) + 1e6, rng.normal(size=(k, dims)) + 1e6),
+        ):
+            assert (nearest_labels(x * scale, c * scale) == nearest(x * scale, c * scale)[0]).all()
+
+
 def test_one_supplied_step(spark):
     """One step from supplied centroids: nearest labels, means and changes counted from label 0."""
     points = _points(spark, [0, 1, 10, 11])
