@@ -97,6 +97,17 @@ def test_estimated_labels_are_the_exact_ones(scale):
             assert (nearest_labels(x * scale, c * scale) == nearest(x * scale, c * scale)[0]).all()
 
 
+def test_supplied_statistics_pair_no_point_with_a_model(spark):
+    models = spark.createDataFrame(
+        [(r, 1, 2, 1, [[0.0], [float(r)]]) for r in (1, 9)],
+        "run_id bigint, set_id bigint, k int, dims int, cents array<array<double>>",
+    )
+    stats = assign.cluster_stats(_points(spark, [0, 1, 10, 11]), models)
+    assert "Join" not in stats._jdf.queryExecution().executedPlan().toString()
+    got = {(r.run_id, r.cluster_id): (r.size, r.sums) for r in stats.collect()}
+    assert got == {(1, 0): (1, [0.0]), (1, 1): (3, [22.0]), (9, 0): (2, [1.0]), (9, 1): (2, [21.0])}
+
+
 def test_one_supplied_step(spark):
     """One step from supplied centroids: nearest labels, means and changes counted from label 0."""
     points = _points(spark, [0, 1, 10, 11])
