@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kforge.operators import assign, fit
+from kforge.operators import assign, fit, kernels
 from kforge.operators.fit import LloydEngine
 from kforge.operators.kernels import nearest, nearest_labels
 from kforge.plans import table_fits as fj
@@ -97,6 +97,23 @@ def test_estimated_labels_are_the_exact_ones(scale):
             assert (nearest_labels(x * scale, c * scale) == nearest(x * scale, c * scale)[0]).all()
 
 
+def test_a_far_centroid_leaves_the_other_estimates_certain(monkeypatch):
+    rng = np.random.default_rng(8)
+    x, c = rng.normal(size=(5000, 3)), np.vstack([rng.normal(size=(6, 3)), [[1e7, -1e7, 1e7]]])
+    right, asked = nearest(x, c)[0], []
+    monkeypatch.setattr(kernels, "nearest", lambda rows, c: asked.append(len(rows)) or nearest(rows, c))
+    assert (nearest_labels(x, c) == right).all()
+    assert sum(asked) < 50
+
+
+def test_packed_points_of_one_set_are_dealt_to_all_tasks(spark):
+    rows = spark.range(0, 80_000, 1, 1).selectExpr("1L AS set_id", "id AS point_id", "array(double(id)) AS features")
+    engine = LloydEngine(spark, rows)
+    held = engine._packed({1}).rdd.mapPartitions(lambda found: [sum(r.n for r in found)]).collect()
+    assert sum(held) == 80_000 and len(held) % spark.sparkContext.defaultParallelism == 0
+    assert max(held) <= 40_000
+
+
 def test_supplied_statistics_pair_no_point_with_a_model(spark):
     models = spark.createDataFrame(
         [(r, 1, 2, 1, [[0.0], [float(r)]]) for r in (1, 9)],
