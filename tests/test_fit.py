@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kforge.operators import assign, fit, kernels
 from kforge.operators.fit import LloydEngine
@@ -114,6 +115,17 @@ def test_packed_points_of_one_set_are_dealt_to_all_tasks(spark):
     assert max(held) <= 40_000
 
 
+def test_supplied_labels_pair_no_point_with_a_model(spark):
+    models = spark.createDataFrame(
+        [(r, 1, 2, 1, [[0.0], [float(r)]]) for r in (1, 9)],
+        "run_id bigint, set_id bigint, k int, dims int, cents array<array<double>>",
+    )
+    labels = assign.assign_labels(_points(spark, [0, 0.5, 1, 4.5, 10]), models)
+    assert "Join" not in labels._jdf.queryExecution().executedPlan().toString()
+    got = labels.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("point_id", "cluster_id")))).collect()
+    assert {r[0]: [c for _, c in r[1]] for r in got} == {1: [0, 0, 1, 1, 1], 9: [0, 0, 0, 0, 1]}
+
+
 def test_supplied_statistics_pair_no_point_with_a_model(spark):
     models = spark.createDataFrame(
         [(r, 1, 2, 1, [[0.0], [float(r)]]) for r in (1, 9)],
