@@ -272,3 +272,23 @@ def test_margins_are_consistent(spark, data_dir):
 def test_k_above_point_count_is_refused(spark):
     with pytest.raises(ValueError):
         LloydEngine(spark, _points(spark, [1, 2])).fit(_runs(spark, [(1, 1, 3, 10, 1)]))
+
+
+def test_later_iterations_sum_only_points_that_change(spark, monkeypatch):
+    """Large sets: the same fit as one that sums all points, with far-off values and far from the origin."""
+    monkeypatch.setattr(fit, "CHANGES_FROM", 1000)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 2)) + rng.integers(0, 4, (6000, 1)) + 1e3
+    x[[50, 3000]] = [[1e7, -1e7], [-1e9, 1e9]]
+    summed = []
+    advance = fit.RunState.advance
+    monkeypatch.setattr(fit.RunState, "advance", lambda s, found: summed.append(s.scatter is None) or advance(s, found))
+    result = LloydEngine(spark, _points(spark, x.tolist())).fit(_runs(spark, [(1, 1, 7, 25, 2)]))
+    centroids, labels, changes, inertia = brute.lloyd_fast(x, 7, 25)
+    rows = result.history().orderBy("iteration").collect()
+    assert [r.changes for r in rows] == changes
+    assert np.allclose([r.inertia for r in rows], inertia, rtol=1e-9)
+    got = result.centroids().orderBy("cluster_id").collect()
+    assert np.allclose([r.centroid for r in got], centroids, rtol=1e-12, atol=1e-9)
+    assert [r.size for r in got] == np.bincount(labels, minlength=7).tolist()
+    assert summed.count(True) <= 8 < summed.count(False)
