@@ -292,3 +292,39 @@ def test_later_iterations_sum_only_points_that_change(spark, monkeypatch):
     assert np.allclose([r.centroid for r in got], centroids, rtol=1e-12, atol=1e-9)
     assert [r.size for r in got] == np.bincount(labels, minlength=7).tolist()
     assert summed.count(True) <= 8 < summed.count(False)
+
+
+def test_long_fits_need_few_jobs(spark, monkeypatch):
+    """Late iterations of a long fit are made together, up to each request's own cap, with the same results."""
+    x = np.random.default_rng(5).random((9000, 2)) + 100
+    calls = []
+    for name in ("iterate", "iterate_near"):
+        step = getattr(LloydEngine, name)
+        monkeypatch.setattr(LloydEngine, name, lambda *a, step=step: calls.append(any(s.active for s in a[1])) or step(*a))
+    caps = {1: 200, 2: 31, 3: 200}
+    engine = LloydEngine(spark, _points(spark, x.tolist()))
+    result = engine.fit(_runs(spark, [(r, 1, 6 + r // 3, cap, 2) for r, cap in caps.items()]))
+    history, centroids = result.history().toPandas(), result.centroids().toPandas()
+    for r, cap in caps.items():
+        expected, labels, changes, inertia = brute.lloyd_fast(x, 6 + r // 3, cap)
+        mine = history[history.run_id == r].sort_values("iteration")
+        assert mine.changes.tolist() == changes
+        assert np.allclose(mine.inertia, inertia, rtol=1e-9)
+        mine = centroids[centroids.run_id == r].sort_values("cluster_id")
+        assert np.allclose(np.stack(mine.centroid), expected, rtol=1e-12, atol=1e-9)
+        assert mine["size"].tolist() == np.bincount(labels, minlength=6 + r // 3).tolist()
+    assert sum(calls) < history.iteration.max() / 2
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e200])
+def test_points_away_from_borders_keep_their_label(scale):
+    rng = np.random.default_rng(6)
+    x, c = rng.normal(size=(5000, 3)), rng.normal(size=(8, 3))
+    run = kernels.RunModel(1, c * scale, (c + rng.normal(size=c.shape) / 500) * scale)
+    times, labels = kernels.moves_to_change(x * scale, run), nearest(x * scale, run.centroids)[0]
+    for reach in (1, 5, 20):
+        away = rng.normal(size=c.shape)
+        away *= (reach * kernels.last_moves(run) / np.linalg.norm(away, axis=1))[:, None]
+        safe = times >= reach
+        assert (nearest(x * scale, run.centroids + away)[0] == labels)[safe].all()
+        assert scale > 1e100 or safe.mean() > 0.5
